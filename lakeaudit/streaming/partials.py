@@ -1,0 +1,37 @@
+"""Incremental state as per-micro-batch partial aggregates.
+
+Each micro-batch writes its partial aggregate to ``<state>/batch_id=<id>``,
+replacing any earlier attempt of the same batch, so a batch replayed after a
+restart is counted once; the checkpoint makes every input file belong to one
+batch.  The current value merges all partials, whose size grows with batches
+and keys, not with raw rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+
+def run_partials(
+    stream: DataFrame,
+    partial: Callable[[DataFrame], DataFrame],
+    state: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    root = state.rstrip("/")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        partial(batch).write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_partials(spark: SparkSession, state: str, schema: str) -> DataFrame:
+    """Every committed partial, with its batch id."""
+    return spark.read.schema(schema + ", batch_id bigint").parquet(state)
