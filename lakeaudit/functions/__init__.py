@@ -1,10 +1,10 @@
 """Column expressions shared by all operators: blanks, strict parsing and text rendering."""
 
 from lakeaudit.functions.parse import (
+    DATE_TEXT,
     DECIMAL_NUMBER,
-    TIMESTAMP_TEXT,
     TIMESTAMP_OR_DATE_TEXT,
-    DATE_TEXT,
+    TIMESTAMP_TEXT,
     cast_fails,
     parse_lenient,
     parse_strict,
@@ -15,12 +15,12 @@ from lakeaudit.functions.text import SPACE_CHARACTERS, blank_to_null, is_blank,
 
 __all__ = [
     "DATE_TEXT",
-    "cast_fails",
     "DECIMAL_NUMBER",
     "SPACE_CHARACTERS",
     "TIMESTAMP_OR_DATE_TEXT",
     "TIMESTAMP_TEXT",
     "blank_to_null",
+    "cast_fails",
     "is_blank",
     "parse_lenient",
     "parse_strict",

@@ -1,4 +1,4 @@
-"""Strict, engine-independent parsing of raw text into typed values.
+"""Strict, engine-independent parsing of raw text columns into typed values.
 
 Spark's own casts accept forms a source file should not contain (``'2020'`` as a
 timestamp, ``'1e2'`` as an integer, ``'2018-01-01 25:00:00'`` as a date), so each
@@ -11,6 +11,9 @@ Two families of type names are used:
   ``INTEGER``, ``DECIMAL(18,2)``, ``DOUBLE`` and ``BOOLEAN``;
 * *staged types* of the staging models, as Spark type strings: ``int``,
   ``decimal(18,2)``, ``double``, ``timestamp_ntz``, ``date`` and ``string``.
+
+The helpers take a column name; :mod:`lakeaudit.functions.expressions` holds the
+expression texts for composing larger plans.
 """
 
 from __future__ import annotations
@@ -18,123 +21,56 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional sign, digits, optional fraction.
-DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-# YYYY-MM-DD HH:MM:SS
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-# YYYY-MM-DD, optionally followed by a space and HH:MM:SS
-TIMESTAMP_OR_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
-# YYYY-MM-DD
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-
-TARGET_TYPES = ("TIMESTAMP", "DATE", "INTEGER", "DECIMAL(18,2)", "DOUBLE", "BOOLEAN")
-STAGED_TYPES = ("string", "int", "decimal(18,2)", "double", "timestamp_ntz", "date")
-
-
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def _integer(c: Column) -> Column:
-    # Round half away from zero through a wide decimal, then require 32 bits.
-    return F.when(c.rlike(DECIMAL_NUMBER), c.try_cast("decimal(38,0)").try_cast("int"))
-
-
-def _money(c: Column) -> Column:
-    # Round half away from zero to cents; at most 16 integer digits.
-    return F.when(c.rlike(DECIMAL_NUMBER), c.try_cast("decimal(18,2)"))
-
-
-def _double(c: Column) -> Column:
-    return F.when(c.rlike(DECIMAL_NUMBER), c.try_cast("double"))
-
-
-def _timestamp(c: Column, grammar: str) -> Column:
-    # The cast rejects dates and times that do not exist (Feb 30, hour 25).
-    return F.when(c.rlike(grammar), c.try_cast("timestamp_ntz"))
-
-
-def _boolean(c: Column) -> Column:
-    lowered = F.lower(c)
-    return F.when(lowered.isin("true", "false"), lowered == F.lit("true"))
-
-
-def parse_typed(c: Column | str, target_type: str) -> Column:
-    """Parse text as a profile target type; NULL when the text is not valid.
-
-    ``TIMESTAMP`` takes a date with an optional time, ``DATE`` a date only.  The
-    caller decides about trimming.
-    """
-    c = _col(c)
-    t = target_type.upper()
-    if t == "TIMESTAMP":
-        return _timestamp(c, TIMESTAMP_OR_DATE_TEXT)
-    if t == "DATE":
-        return F.when(c.rlike(DATE_TEXT), c.try_cast("date"))
-    if t == "INTEGER":
-        return _integer(c)
-    if t == "DECIMAL(18,2)":
-        return _money(c)
-    if t == "DOUBLE":
-        return _double(c)
-    if t == "BOOLEAN":
-        return _boolean(c)
-    raise ValueError(f"unknown target type {target_type!r}")
-
-
-def render_typed(value: Column | str, target_type: str) -> Column:
-    """Text form of a parsed value: ISO times, plain integers, two-place decimals."""
-    value = _col(value)
-    t = target_type.upper()
-    if t == "TIMESTAMP":
-        return F.date_format(value, "yyyy-MM-dd HH:mm:ss")
-    if t == "DATE":
-        return F.date_format(value, "yyyy-MM-dd")
-    return value.cast("string")
-
-
-def parse_lenient(c: Column | str, staged_type: str) -> Column:
-    """Parse untrimmed text as a staged type; NULL when NULL or not valid.
-
-    Timestamps need the full ``YYYY-MM-DD HH:MM:SS`` form; a date takes the date
-    part of such a text.
-    """
-    c = _col(c)
-    t = staged_type.lower()
-    if t == "string":
-        return c
-    if t == "int":
-        return _integer(c)
-    if t == "decimal(18,2)":
-        return _money(c)
-    if t == "double":
-        return _double(c)
-    if t == "timestamp_ntz":
-        return _timestamp(c, TIMESTAMP_TEXT)
-    if t == "date":
-        return F.to_date(_timestamp(c, TIMESTAMP_TEXT))
-    raise ValueError(f"unknown staged type {staged_type!r}")
-
-
-def cast_fails(c: Column | str, staged_type: str) -> Column:
-    """True when a non-NULL value does not convert to the staged type."""
-    c = _col(c)
-    if staged_type.lower() == "string":
-        return F.lit(False)
-    return c.isNotNull() & parse_lenient(c, staged_type).isNull()
-
-
-def parse_strict(c: Column | str, staged_type: str, label: str) -> Column:
-    """Parse as :func:`parse_lenient`, but raise an error on a value that fails.
-
-    The error is raised by the executor that meets the value, so a staging query
-    over bad input fails as a whole and returns no rows.
-    """
-    c = _col(c)
-    if staged_type.lower() == "string":
-        return c
-    parsed = parse_lenient(c, staged_type)
-    message = F.concat(F.lit(f"cannot cast {label} to {staged_type}: '"), c, F.lit("'"))
-    return F.when(c.isNull(), F.lit(None)).when(parsed.isNotNull(), parsed).otherwise(
-        F.raise_error(message)
-    ).cast(staged_type)
+from lakeaudit.functions.expressions import (
+    DATE_TEXT,
+    DECIMAL_NUMBER,
+    STAGED_TYPES,
+    TARGET_TYPES,
+    TIMESTAMP_OR_DATE_TEXT,
+    TIMESTAMP_TEXT,
+    cast_fails_sql,
+    parse_lenient_sql,
+    parse_strict_sql,
+    parse_typed_sql,
+    quote,
+    render_typed_sql,
+)
+
+__all__ = [
+    "DATE_TEXT",
+    "DECIMAL_NUMBER",
+    "STAGED_TYPES",
+    "TARGET_TYPES",
+    "TIMESTAMP_OR_DATE_TEXT",
+    "TIMESTAMP_TEXT",
+    "cast_fails",
+    "parse_lenient",
+    "parse_strict",
+    "parse_typed",
+    "render_typed",
+]
+
+
+def parse_typed(name: str, target_type: str) -> Column:
+    """Column ``name`` parsed as a profile target type; NULL when not valid."""
+    return F.expr(parse_typed_sql(quote(name), target_type))
+
+
+def render_typed(name: str, target_type: str) -> Column:
+    """Text form of a parsed column: ISO times, plain integers, two-place decimals."""
+    return F.expr(render_typed_sql(quote(name), target_type))
+
+
+def parse_lenient(name: str, staged_type: str) -> Column:
+    """Column ``name`` parsed as a staged type; NULL when NULL or not valid."""
+    return F.expr(parse_lenient_sql(quote(name), staged_type))
+
+
+def cast_fails(name: str, staged_type: str) -> Column:
+    """True when a non-NULL value of column ``name`` does not convert."""
+    return F.expr(cast_fails_sql(quote(name), staged_type))
+
+
+def parse_strict(name: str, staged_type: str, label: str) -> Column:
+    """Column ``name`` parsed as a staged type, raising on a value that fails."""
+    return F.expr(parse_strict_sql(quote(name), staged_type, label))

@@ -1,4 +1,4 @@
-"""What counts as blank text.
+"""What counts as blank text, as Columns.
 
 Raw values are compared untrimmed everywhere except where a rule asks whether a
 value is *populated*.  There, a value is blank when it is NULL or consists only of
@@ -10,31 +10,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The space characters trimmed before a value counts as empty: U+0020, U+00A0,
-# U+1680, U+2000 to U+200A, U+202F, U+205F and U+3000.
-SPACE_CHARACTERS = (
-    "\u0020\u00a0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u202f\u205f\u3000"
+from lakeaudit.functions.expressions import (
+    SPACE_CHARACTERS,
+    blank_to_null_sql,
+    is_blank_sql,
+    quote,
+    trim_sql,
 )
 
+__all__ = ["SPACE_CHARACTERS", "blank_to_null", "is_blank", "trim_spaces"]
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
 
+def trim_spaces(name: str) -> Column:
+    """Column ``name`` without leading and trailing space characters."""
+    return F.expr(trim_sql(quote(name)))
 
-def trim_spaces(c: Column | str) -> Column:
-    """Remove leading and trailing space characters (not tabs or newlines)."""
-    return F.btrim(_col(c), F.lit(SPACE_CHARACTERS))
 
+def blank_to_null(name: str) -> Column:
+    """The trimmed value of column ``name``, or NULL when nothing is left."""
+    return F.expr(blank_to_null_sql(quote(name)))
 
-def blank_to_null(c: Column | str) -> Column:
-    """The trimmed value, or NULL when nothing is left."""
-    trimmed = trim_spaces(c)
-    return F.when(trimmed != F.lit(""), trimmed)
 
-
-def is_blank(c: Column | str) -> Column:
-    """True when the value is NULL or empty after trimming; never NULL itself."""
-    c = _col(c)
-    return c.isNull() | (trim_spaces(c) == F.lit(""))
+def is_blank(name: str) -> Column:
+    """True when column ``name`` is NULL or empty after trimming; never NULL."""
+    return F.expr(is_blank_sql(quote(name)))

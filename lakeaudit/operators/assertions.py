@@ -18,22 +18,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeaudit.operators.common import col, union_all
+from lakeaudit.functions.expressions import named_struct, quote, rows_of, text
+from lakeaudit.operators.common import union_all
 from lakeaudit.operators.staging import Model, bad_flag
 
 Staged = Mapping[str, DataFrame]
 TEST_RESULT_COLUMNS = ("model", "test_type", "column_names", "failures", "status")
 
 
-def _bad_rows(models: Mapping[str, Model], staged: DataFrame, model: str, columns) -> Column:
+def _bad_rows_sql(models: Mapping[str, Model], model: str, columns) -> str:
     """True on rows where any of the given columns failed its cast."""
     m = models[model]
-    bad = F.lit(False)
-    for name in columns:
-        c = m.column(name)
-        if c.is_cast:
-            bad = bad | F.col(bad_flag(c))
-    return bad
+    flags = [quote(bad_flag(m.column(name))) for name in columns if m.column(name).is_cast]
+    return " OR ".join(flags) if flags else "false"
+
+
+def _bad_rows(models: Mapping[str, Model], staged: DataFrame, model: str, columns) -> Column:
+    return F.expr(_bad_rows_sql(models, model, columns))
 
 
 def _as_text(c: Column) -> Column:
@@ -56,8 +57,8 @@ class DataTest:
         """One row: failures (bigint) and bad_rows (rows whose read columns failed a cast)."""
         raise NotImplementedError
 
-    def row_level(self, models: Mapping[str, Model]) -> tuple[Column, Column] | None:
-        """(failures, bad_rows) aggregates for tests that need one pass over the model."""
+    def row_level(self, models: Mapping[str, Model]) -> tuple[str, str] | None:
+        """(failures, bad_rows) aggregate texts for tests that need one pass over the model."""
         return None
 
 
@@ -72,17 +73,16 @@ class NotNull(DataTest):
         return (self.column,)
 
     def row_level(self, models):
-        m = models[self.model]
-        c = m.column(self.column)
+        c = models[self.model].column(self.column)
         # A failed cast is NULL in the lenient table; only real NULLs fail here.
-        real_null = F.col(c.name).isNull()
+        real_null = f"{quote(c.name)} IS NULL"
         if c.is_cast:
-            real_null = real_null & ~F.col(bad_flag(c))
-        return F.count_if(real_null), F.count_if(_bad_rows(models, None, self.model, self.columns))
+            real_null += f" AND NOT {quote(bad_flag(c))}"
+        return f"count_if({real_null})", f"count_if({_bad_rows_sql(models, self.model, self.columns)})"
 
     def outcome(self, staged, models):
         failures, bad = self.row_level(models)
-        return staged[self.model].agg(failures.alias("failures"), bad.alias("bad_rows"))
+        return staged[self.model].selectExpr(f"{failures} AS failures", f"{bad} AS bad_rows")
 
 
 @dataclass(frozen=True)
@@ -95,18 +95,18 @@ class NonNegativeTest(DataTest):
     def columns(self):
         return self.columns_
 
-    def negative(self) -> Column:
-        neg = F.lit(False)
-        for c in self.columns_:
-            neg = neg | F.coalesce(F.col(c) < 0, F.lit(False))
-        return neg
+    def negative_sql(self) -> str:
+        return " OR ".join(f"coalesce({quote(c)} < 0, false)" for c in self.columns_)
 
     def row_level(self, models):
-        return F.count_if(self.negative()), F.count_if(_bad_rows(models, None, self.model, self.columns))
+        return (
+            f"count_if({self.negative_sql()})",
+            f"count_if({_bad_rows_sql(models, self.model, self.columns)})",
+        )
 
     def outcome(self, staged, models):
         failures, bad = self.row_level(models)
-        return staged[self.model].agg(failures.alias("failures"), bad.alias("bad_rows"))
+        return staged[self.model].selectExpr(f"{failures} AS failures", f"{bad} AS bad_rows")
 
 
 @dataclass(frozen=True)
@@ -299,7 +299,7 @@ def test_outcomes(staged: Staged, models: list[Model], tests: list[DataTest]) ->
     """
     by_name = {m.name: m for m in models}
     frames = []
-    fused: dict[str, list[Column]] = {}
+    fused: dict[str, list[tuple[DataTest, str, str]]] = {}
     for t in tests:
         rl = t.row_level(by_name)
         if rl is None:
@@ -314,18 +314,23 @@ def test_outcomes(staged: Staged, models: list[Model], tests: list[DataTest]) ->
                 )
             )
         else:
-            failures, bad = rl
-            fused.setdefault(t.model, []).append(
-                F.struct(
-                    F.lit(t.model).alias("model"),
-                    F.lit(t.test_type).alias("test_type"),
-                    F.lit(t.column_names).alias("column_names"),
-                    failures.cast("bigint").alias("failures"),
-                    bad.cast("bigint").alias("bad_rows"),
+            fused.setdefault(t.model, []).append((t, *rl))
+    for model, parts in fused.items():
+        aggregates, structs = [], []
+        for i, (t, failures, bad) in enumerate(parts):
+            aggregates += [f"{failures} AS f{i}", f"{bad} AS b{i}"]
+            structs.append(
+                named_struct(
+                    [
+                        ("model", text(t.model)),
+                        ("test_type", text(t.test_type)),
+                        ("column_names", text(t.column_names)),
+                        ("failures", f"CAST(f{i} AS bigint)"),
+                        ("bad_rows", f"CAST(b{i} AS bigint)"),
+                    ]
                 )
             )
-    for model, structs in fused.items():
-        frames.append(staged[model].select(F.inline(F.array(*structs))))
+        frames.append(staged[model].selectExpr(*aggregates).selectExpr(rows_of(structs)))
     out = union_all(frames)
     errored = F.col("bad_rows") > 0
     return out.select(

@@ -20,7 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lakeaudit.functions import blank_to_null, parse_typed, render_typed, trim_spaces
+from lakeaudit.functions.expressions import (
+    blank_to_null_sql,
+    is_empty_sql,
+    named_struct,
+    parse_typed_sql,
+    quote,
+    render_typed_sql,
+    rows_of,
+    text,
+)
 from lakeaudit.operators.common import Tables, col, source_columns, union_all
 
 # Size of the distinct-count sketch: 2^14 registers, about 0.8% relative error.
@@ -49,13 +58,17 @@ TYPE_PROFILE_SCHEMA = (
 )
 
 
-def distinct_estimate(c: Column, lg_k: int = SKETCH_LG_K) -> Column:
+def distinct_estimate_sql(e: str, lg_k: int = SKETCH_LG_K) -> str:
     """Estimated number of distinct non-NULL values (exact text).
 
     The sketch ignores empty strings, so every value is prefixed with one
     character first: the mapping is one-to-one and never empty.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), c), lg_k))
+    return f"hll_sketch_estimate(hll_sketch_agg(concat('#', {e}), {lg_k}))"
+
+
+def distinct_estimate(name: str, lg_k: int = SKETCH_LG_K) -> Column:
+    return F.expr(distinct_estimate_sql(quote(name), lg_k))
 
 
 def _spark(tables: Tables):
@@ -99,36 +112,42 @@ def _batches(items: list, size: int) -> Iterable[list]:
 
 
 def _wide_column_profile(table: str, df: DataFrame, columns: list[str], lg_k: int) -> DataFrame:
-    aggs: list[Column] = [F.count(F.lit(1)).alias("rows")]
+    """One global aggregate over ``columns``, reshaped to one row per column.
+
+    The expressions go to Spark as text in one call per step; the aggregate
+    has no grouping key, so each task merges its rows into one partial buffer.
+    """
+    aggregates = ["count(1) AS rows"]
+    structs = []
     for i, name in enumerate(columns):
-        c = col(name)
-        length = F.length(c)
-        aggs += [
-            F.count_if(c.isNull()).alias(f"n{i}"),
-            F.count_if(c.isNotNull() & (trim_spaces(c) == F.lit(""))).alias(f"e{i}"),
-            distinct_estimate(c, lg_k).alias(f"d{i}"),
-            F.min(c).alias(f"lo{i}"),
-            F.max(c).alias(f"hi{i}"),
-            F.min(length).alias(f"ml{i}"),
-            F.max(length).alias(f"xl{i}"),
+        c = quote(name)
+        aggregates += [
+            f"count_if({c} IS NULL) AS n{i}",
+            f"count_if({is_empty_sql(c)}) AS e{i}",
+            f"{distinct_estimate_sql(c, lg_k)} AS d{i}",
+            f"min({c}) AS lo{i}",
+            f"max({c}) AS hi{i}",
+            f"min(length({c})) AS ml{i}",
+            f"max(length({c})) AS xl{i}",
         ]
-    structs = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.lit(_type_name(df, name)).alias("data_type"),
-            F.col("rows").cast("bigint").alias("row_count"),
-            F.col(f"n{i}").cast("bigint").alias("null_count"),
-            F.col(f"e{i}").cast("bigint").alias("empty_count"),
-            F.col(f"d{i}").cast("bigint").alias("approximate_distinct_count"),
-            F.col(f"lo{i}").cast("string").alias("minimum_value"),
-            F.col(f"hi{i}").cast("string").alias("maximum_value"),
-            F.col(f"ml{i}").cast("bigint").alias("minimum_length"),
-            F.col(f"xl{i}").cast("bigint").alias("maximum_length"),
+        structs.append(
+            named_struct(
+                [
+                    ("table_name", text(table)),
+                    ("column_name", text(name)),
+                    ("data_type", text(_type_name(df, name))),
+                    ("row_count", "CAST(rows AS bigint)"),
+                    ("null_count", f"CAST(n{i} AS bigint)"),
+                    ("empty_count", f"CAST(e{i} AS bigint)"),
+                    ("approximate_distinct_count", f"CAST(d{i} AS bigint)"),
+                    ("minimum_value", f"CAST(lo{i} AS string)"),
+                    ("maximum_value", f"CAST(hi{i} AS string)"),
+                    ("minimum_length", f"CAST(ml{i} AS bigint)"),
+                    ("maximum_length", f"CAST(xl{i} AS bigint)"),
+                ]
+            )
         )
-        for i, name in enumerate(columns)
-    ]
-    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+    return df.selectExpr(*aggregates).selectExpr(rows_of(structs))
 
 
 def column_profile(tables: Tables, lg_k: int = SKETCH_LG_K) -> DataFrame:
@@ -147,18 +166,18 @@ def column_profile(tables: Tables, lg_k: int = SKETCH_LG_K) -> DataFrame:
 
 def _cells(table: str, df: DataFrame, columns: list[str]) -> DataFrame:
     """Unpivot to (table_name, column_name, value) without leaving the JVM."""
-    return df.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(table).alias("table_name"),
-                        F.lit(c).alias("column_name"),
-                        col(c).cast("string").alias("value"),
-                    )
-                    for c in columns
-                ]
-            )
+    return df.selectExpr(
+        rows_of(
+            [
+                named_struct(
+                    [
+                        ("table_name", text(table)),
+                        ("column_name", text(c)),
+                        ("value", f"CAST({quote(c)} AS string)"),
+                    ]
+                )
+                for c in columns
+            ]
         )
     )
 
@@ -194,7 +213,7 @@ def column_profile_exact(tables: Tables) -> DataFrame:
     stats = counts.groupBy("table_name", "column_name").agg(
         F.sum("n").alias("row_count"),
         F.sum(F.when(v.isNull(), F.col("n"))).alias("null_count"),
-        F.sum(F.when(v.isNotNull() & (trim_spaces(v) == F.lit("")), F.col("n"))).alias("empty_count"),
+        F.sum(F.when(F.expr(is_empty_sql("value")), F.col("n"))).alias("empty_count"),
         F.count(v).alias("approximate_distinct_count"),
         F.min(v).alias("minimum_value"),
         F.max(v).alias("maximum_value"),
@@ -258,14 +277,16 @@ def sketch_estimates(tables: Tables, lg_k: int = SKETCH_LG_K) -> dict[tuple[str,
         if not cols:
             continue
         structs = [
-            F.struct(
-                F.lit(t).alias("table_name"),
-                F.lit(c).alias("column_name"),
-                distinct_estimate(col(c), lg_k).alias("estimate"),
+            named_struct(
+                [
+                    ("table_name", text(t)),
+                    ("column_name", text(c)),
+                    ("estimate", distinct_estimate_sql(quote(c), lg_k)),
+                ]
             )
             for c in cols
         ]
-        frames.append(df.agg(F.array(*structs).alias("s")).select(F.inline("s")))
+        frames.append(df.selectExpr(f"array({', '.join(structs)}) AS s").selectExpr("inline(s)"))
     if not frames:
         return {}
     return {(r.table_name, r.column_name): int(r.estimate) for r in union_all(frames).collect()}
@@ -306,29 +327,31 @@ def type_compatibility(tables: Tables, candidates: list[tuple[str, str, str]]) -
             by_table.setdefault(t, []).append((c, target))
     frames = []
     for t, cands in by_table.items():
-        aggs, structs = [], []
+        aggregates, structs = [], []
         for i, (c, target) in enumerate(cands):
-            v = blank_to_null(col(c))
-            p = parse_typed(v, target)
-            aggs += [
-                F.count(v).alias(f"p{i}"),
-                F.count(p).alias(f"v{i}"),
-                F.min(p).alias(f"lo{i}"),
-                F.max(p).alias(f"hi{i}"),
+            v = blank_to_null_sql(quote(c))
+            p = parse_typed_sql(v, target)
+            aggregates += [
+                f"count({v}) AS p{i}",
+                f"count({p}) AS v{i}",
+                f"min({p}) AS lo{i}",
+                f"max({p}) AS hi{i}",
             ]
             structs.append(
-                F.struct(
-                    F.lit(t).alias("table_name"),
-                    F.lit(c).alias("column_name"),
-                    F.lit(target).alias("target_type"),
-                    F.col(f"p{i}").cast("bigint").alias("populated_count"),
-                    F.col(f"v{i}").cast("bigint").alias("valid_count"),
-                    (F.col(f"p{i}") - F.col(f"v{i}")).cast("bigint").alias("invalid_count"),
-                    render_typed(F.col(f"lo{i}"), target).alias("minimum_value"),
-                    render_typed(F.col(f"hi{i}"), target).alias("maximum_value"),
+                named_struct(
+                    [
+                        ("table_name", text(t)),
+                        ("column_name", text(c)),
+                        ("target_type", text(target)),
+                        ("populated_count", f"CAST(p{i} AS bigint)"),
+                        ("valid_count", f"CAST(v{i} AS bigint)"),
+                        ("invalid_count", f"CAST(p{i} - v{i} AS bigint)"),
+                        ("minimum_value", render_typed_sql(f"lo{i}", target)),
+                        ("maximum_value", render_typed_sql(f"hi{i}", target)),
+                    ]
                 )
             )
-        frames.append(tables[t].agg(*aggs).select(F.inline(F.array(*structs))))
+        frames.append(tables[t].selectExpr(*aggregates).selectExpr(rows_of(structs)))
     if not frames:
         return _spark(tables).createDataFrame([], TYPE_PROFILE_SCHEMA)
     return union_all(frames)
@@ -341,16 +364,15 @@ def invalid_value_counts(tables: Tables, candidates: list[tuple[str, str, str]])
     for t, c, target in candidates:
         if t not in tables or c not in tables[t].columns:
             continue
-        raw = col(c)
-        v = blank_to_null(raw)
+        v = blank_to_null_sql(quote(c))
         frames.append(
             tables[t]
-            .where(v.isNotNull() & parse_typed(v, target).isNull())
-            .select(
-                F.lit(t).alias("table_name"),
-                F.lit(c).alias("column_name"),
-                F.lit(target).alias("target_type"),
-                raw.alias("value"),
+            .where(f"({v}) IS NOT NULL AND ({parse_typed_sql(v, target)}) IS NULL")
+            .selectExpr(
+                f"{text(t)} AS table_name",
+                f"{text(c)} AS column_name",
+                f"{text(target)} AS target_type",
+                f"{quote(c)} AS value",
             )
         )
     if not frames:

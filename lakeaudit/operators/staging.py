@@ -11,11 +11,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from lakeaudit.functions.parse import cast_fails, parse_lenient, parse_strict
-from lakeaudit.operators.common import LINEAGE_COLUMNS, col
+from lakeaudit.functions.expressions import (
+    cast_fails_sql,
+    parse_lenient_sql,
+    parse_strict_sql,
+    quote,
+    text,
+)
+from lakeaudit.operators.common import LINEAGE_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -46,17 +51,18 @@ class Model:
         return tuple(c for c in self.columns if c.is_cast)
 
 
-def _lineage(raw: DataFrame) -> list[Column]:
-    return [col(c) for c in LINEAGE_COLUMNS if c in raw.columns]
+def _lineage(raw: DataFrame) -> list[str]:
+    return [quote(c) for c in LINEAGE_COLUMNS if c in raw.columns]
 
 
 def stage(raw: DataFrame, model: Model) -> DataFrame:
     """The typed model; evaluating it raises on the first value that fails a cast."""
     typed = [
-        parse_strict(col(c.source), c.type, f"{model.source_table}.{c.source}").alias(c.name)
+        f"{parse_strict_sql(quote(c.source), c.type, f'{model.source_table}.{c.source}')} "
+        f"AS {quote(c.name)}"
         for c in model.columns
     ]
-    return raw.select(*typed, *_lineage(raw))
+    return raw.selectExpr(*typed, *_lineage(raw))
 
 
 def bad_flag(c: StagedColumn) -> str:
@@ -66,9 +72,21 @@ def bad_flag(c: StagedColumn) -> str:
 def stage_lenient(raw: DataFrame, model: Model) -> DataFrame:
     """The typed model with failed casts as NULL and a ``_bad_<column>`` flag per
     cast column, so data tests can tell a failed cast from a real NULL."""
-    typed = [parse_lenient(col(c.source), c.type).cast(c.type).alias(c.name) for c in model.columns]
-    flags = [cast_fails(col(c.source), c.type).alias(bad_flag(c)) for c in model.cast_columns]
-    return raw.select(*typed, *flags, *_lineage(raw))
+    return raw.selectExpr(*_lenient_columns(model), *_flags(model), *_lineage(raw))
+
+
+def _lenient_columns(model: Model) -> list[str]:
+    return [
+        f"CAST({parse_lenient_sql(quote(c.source), c.type)} AS {c.type}) AS {quote(c.name)}"
+        for c in model.columns
+    ]
+
+
+def _flags(model: Model) -> list[str]:
+    return [
+        f"{cast_fails_sql(quote(c.source), c.type)} AS {quote(bad_flag(c))}"
+        for c in model.cast_columns
+    ]
 
 
 def quarantine_split(raw: DataFrame, model: Model) -> tuple[DataFrame, DataFrame]:
@@ -78,20 +96,27 @@ def quarantine_split(raw: DataFrame, model: Model) -> tuple[DataFrame, DataFrame
     included) and the names of the failing columns.
     """
     source_columns = [c for c in raw.columns if c not in LINEAGE_COLUMNS]
-    failing = F.filter(
-        F.array(*[F.when(cast_fails(col(c.source), c.type), F.lit(c.source)) for c in model.cast_columns]),
-        lambda x: x.isNotNull(),
-    ) if model.cast_columns else F.array().cast("array<string>")
-    flagged = raw.withColumn("_failing_columns", failing)
-    ok = F.size("_failing_columns") == 0
-    typed_cols = [parse_lenient(col(c.source), c.type).cast(c.type).alias(c.name) for c in model.columns]
-    typed = flagged.where(ok).select(*typed_cols, *_lineage(raw))
-    quarantined = flagged.where(~ok).select(
-        F.lit(model.source_table).alias("table_name"),
-        F.to_json(
-            F.struct(*[col(c) for c in source_columns]), {"ignoreNullFields": "false"}
-        ).alias("raw_row"),
-        F.col("_failing_columns").alias("failing_columns"),
+    failing = [
+        f"CASE WHEN {cast_fails_sql(quote(c.source), c.type)} THEN {text(c.source)} END"
+        for c in model.cast_columns
+    ]
+    failing_sql = (
+        f"filter(array({', '.join(failing)}), x -> x IS NOT NULL)"
+        if failing
+        else "CAST(array() AS array<string>)"
+    )
+    flagged = raw.selectExpr("*", f"{failing_sql} AS _failing_columns")
+    ok = "size(_failing_columns) = 0"
+    typed = flagged.where(ok).selectExpr(*_lenient_columns(model), *_lineage(raw))
+    row_json = (
+        "to_json(named_struct("
+        + ", ".join(f"{text(c)}, {quote(c)}" for c in source_columns)
+        + "), map('ignoreNullFields', 'false'))"
+    )
+    quarantined = flagged.where(f"NOT ({ok})").selectExpr(
+        f"{text(model.source_table)} AS table_name",
+        f"{row_json} AS raw_row",
+        "_failing_columns AS failing_columns",
         *_lineage(raw),
     )
     return typed, quarantined

@@ -8,10 +8,10 @@ so the streamed estimate equals the batch estimate's accuracy.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeaudit.functions import trim_spaces
+from lakeaudit.functions.expressions import is_empty_sql, named_struct, quote, rows_of, text
 from lakeaudit.operators.checks import KeyPopulated, KeyUnique, NonNegative
 from lakeaudit.operators.common import col
 from lakeaudit.operators.profiling import SKETCH_LG_K
@@ -28,34 +28,36 @@ def profile_partial(columns: list[str], lg_k: int = SKETCH_LG_K):
     """The per-batch partial of the column profile: one row per column."""
 
     def partial(batch: DataFrame) -> DataFrame:
-        aggs: list[Column] = [F.count(F.lit(1)).alias("rows")]
+        aggregates = ["count(1) AS rows"]
         structs = []
         for i, name in enumerate(columns):
-            c = col(name)
-            aggs += [
-                F.count_if(c.isNull()).alias(f"n{i}"),
-                F.count_if(c.isNotNull() & (trim_spaces(c) == F.lit(""))).alias(f"e{i}"),
-                F.hll_sketch_agg(F.concat(F.lit("#"), c), lg_k).alias(f"s{i}"),
-                F.min(c).alias(f"lo{i}"),
-                F.max(c).alias(f"hi{i}"),
-                F.min(F.length(c)).alias(f"ml{i}"),
-                F.max(F.length(c)).alias(f"xl{i}"),
+            c = quote(name)
+            aggregates += [
+                f"count_if({c} IS NULL) AS n{i}",
+                f"count_if({is_empty_sql(c)}) AS e{i}",
+                f"hll_sketch_agg(concat('#', {c}), {lg_k}) AS s{i}",
+                f"min({c}) AS lo{i}",
+                f"max({c}) AS hi{i}",
+                f"min(length({c})) AS ml{i}",
+                f"max(length({c})) AS xl{i}",
             ]
             structs.append(
-                F.struct(
-                    F.lit(name).alias("column_name"),
-                    F.lit(i).alias("ordinal"),
-                    F.col("rows").cast("bigint").alias("row_count"),
-                    F.col(f"n{i}").cast("bigint").alias("null_count"),
-                    F.col(f"e{i}").cast("bigint").alias("empty_count"),
-                    F.col(f"s{i}").alias("sketch"),
-                    F.col(f"lo{i}").alias("minimum_value"),
-                    F.col(f"hi{i}").alias("maximum_value"),
-                    F.col(f"ml{i}").cast("bigint").alias("minimum_length"),
-                    F.col(f"xl{i}").cast("bigint").alias("maximum_length"),
+                named_struct(
+                    [
+                        ("column_name", text(name)),
+                        ("ordinal", str(i)),
+                        ("row_count", "CAST(rows AS bigint)"),
+                        ("null_count", f"CAST(n{i} AS bigint)"),
+                        ("empty_count", f"CAST(e{i} AS bigint)"),
+                        ("sketch", f"s{i}"),
+                        ("minimum_value", f"lo{i}"),
+                        ("maximum_value", f"hi{i}"),
+                        ("minimum_length", f"CAST(ml{i} AS bigint)"),
+                        ("maximum_length", f"CAST(xl{i} AS bigint)"),
+                    ]
                 )
             )
-        return batch.agg(*aggs).select(F.inline(F.array(*structs)))
+        return batch.selectExpr(*aggregates).selectExpr(rows_of(structs))
 
     return partial
 
@@ -107,9 +109,7 @@ def quality_partial(populated: KeyPopulated, unique: KeyUnique, non_negative: No
         per_key = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).select(
             F.lit("key").alias("part"), "k0", "k1", "n", F.lit(0).cast("bigint").alias("affected")
         )
-        rows = batch.agg(
-            F.count(F.lit(1)).alias("n"), pop_affected.alias("p"), neg_affected.alias("g")
-        ).select(
+        rows = batch.selectExpr("count(1) AS n", f"{pop_affected} AS p", f"{neg_affected} AS g").select(
             F.inline(
                 F.array(
                     F.struct(F.lit("populated").alias("part"), F.col("n"), F.col("p").alias("affected")),
