@@ -71,6 +71,31 @@ def row_count_drift(store: AuditStore, run_id: str) -> DataFrame:
     )
 
 
+def check_drift(store: AuditStore, run_id: str) -> DataFrame:
+    """Per check of the run: affected rows and rate now and in the previous
+    completed run, and the signed change.  A check that did not run in either
+    run (skipped, or absent before) has NULL previous values and change."""
+    current = store.read("check_results", run_id)
+    previous = (
+        store.read_all("check_results")
+        .where(F.col("run_id") == previous_run_id(store, run_id))
+        .select(
+            "check_name",
+            F.col("affected_rows").alias("previous_affected_rows"),
+            F.col("affected_rate").alias("previous_affected_rate"),
+        )
+    )
+    return current.join(previous, "check_name", "left").select(
+        "check_name",
+        "status",
+        "affected_rows",
+        "previous_affected_rows",
+        (F.col("affected_rows") - F.col("previous_affected_rows")).alias("affected_rows_change"),
+        "affected_rate",
+        "previous_affected_rate",
+    )
+
+
 def check_findings(store: AuditStore, run_id: str) -> DataFrame:
     """Failed and observed checks of the run, by category then name."""
     return (
@@ -100,6 +125,7 @@ def audit_row_counts(store: AuditStore) -> DataFrame:
 
 __all__ = [
     "audit_row_counts",
+    "check_drift",
     "check_findings",
     "previous_run_id",
     "row_count_drift",
