@@ -444,3 +444,129 @@ def type_risk_ranking(type_profiles: DataFrame) -> DataFrame:
         "minimum_value",
         "maximum_value",
     )
+
+
+PASS_FIELDS = (
+    ("kind", "string"),
+    ("table_name", "string"),
+    ("column_name", "string"),
+    ("data_type", "string"),
+    ("target_type", "string"),
+    ("check_name", "string"),
+    ("row_count", "bigint"),
+    ("column_count", "int"),
+    ("null_count", "bigint"),
+    ("empty_count", "bigint"),
+    ("approximate_distinct_count", "bigint"),
+    ("minimum_value", "string"),
+    ("maximum_value", "string"),
+    ("minimum_length", "bigint"),
+    ("maximum_length", "bigint"),
+    ("populated_count", "bigint"),
+    ("valid_count", "bigint"),
+    ("invalid_count", "bigint"),
+    ("affected_rows", "bigint"),
+    ("total_rows", "bigint"),
+)
+
+
+def _pass_row(values: dict[str, str]) -> str:
+    return named_struct(
+        [(name, f"CAST({values.get(name, 'NULL')} AS {type_})") for name, type_ in PASS_FIELDS]
+    )
+
+
+def table_pass(
+    tables: Tables,
+    candidates: list[tuple[str, str, str]],
+    row_rules: list[tuple[str, str, str, str]] = (),
+    lg_k: int = SKETCH_LG_K,
+) -> DataFrame:
+    """Everything a profiling run needs from one scan of each table.
+
+    One global aggregate per table computes its row count, the column profile
+    of every source column, the type profile of its candidate columns and the
+    counts of row-level rules (``(check_name, table, affected, total)`` texts).
+    The result has one row per table, column, candidate and rule, told apart by
+    ``kind`` ('table', 'column', 'type', 'rule'); its size follows the schema,
+    not the data.
+    """
+    by_table_cands: dict[str, list[tuple[str, str]]] = {}
+    for t, c, target in candidates:
+        if t in tables and c in tables[t].columns:
+            by_table_cands.setdefault(t, []).append((c, target))
+    by_table_rules: dict[str, list[tuple[str, str, str]]] = {}
+    for name, t, affected, total in row_rules:
+        by_table_rules.setdefault(t, []).append((name, affected, total))
+    frames = []
+    for t, df in tables.items():
+        cols = source_columns(df)
+        aggregates = ["count(1) AS rows"]
+        rows = [
+            _pass_row(
+                {"kind": "'table'", "table_name": text(t), "row_count": "rows", "column_count": str(len(cols))}
+            )
+        ]
+        for i, name in enumerate(cols):
+            c = quote(name)
+            aggregates += [
+                f"count_if({c} IS NULL) AS n{i}",
+                f"count_if({is_empty_sql(c)}) AS e{i}",
+                f"{distinct_estimate_sql(c, lg_k)} AS d{i}",
+                f"min({c}) AS lo{i}",
+                f"max({c}) AS hi{i}",
+                f"min(length({c})) AS ml{i}",
+                f"max(length({c})) AS xl{i}",
+            ]
+            rows.append(
+                _pass_row(
+                    {
+                        "kind": "'column'",
+                        "table_name": text(t),
+                        "column_name": text(name),
+                        "data_type": text(_type_name(df, name)),
+                        "row_count": "rows",
+                        "null_count": f"n{i}",
+                        "empty_count": f"e{i}",
+                        "approximate_distinct_count": f"d{i}",
+                        "minimum_value": f"lo{i}",
+                        "maximum_value": f"hi{i}",
+                        "minimum_length": f"ml{i}",
+                        "maximum_length": f"xl{i}",
+                    }
+                )
+            )
+        for j, (c, target) in enumerate(by_table_cands.get(t, [])):
+            v = blank_to_null_sql(quote(c))
+            p = parse_typed_sql(v, target)
+            aggregates += [f"count({v}) AS tp{j}", f"count({p}) AS tv{j}", f"min({p}) AS tlo{j}", f"max({p}) AS thi{j}"]
+            rows.append(
+                _pass_row(
+                    {
+                        "kind": "'type'",
+                        "table_name": text(t),
+                        "column_name": text(c),
+                        "target_type": text(target),
+                        "populated_count": f"tp{j}",
+                        "valid_count": f"tv{j}",
+                        "invalid_count": f"tp{j} - tv{j}",
+                        "minimum_value": render_typed_sql(f"tlo{j}", target),
+                        "maximum_value": render_typed_sql(f"thi{j}", target),
+                    }
+                )
+            )
+        for k, (name, affected, total) in enumerate(by_table_rules.get(t, [])):
+            aggregates += [f"{affected} AS ra{k}", f"{total} AS rt{k}"]
+            rows.append(
+                _pass_row(
+                    {
+                        "kind": "'rule'",
+                        "table_name": text(t),
+                        "check_name": text(name),
+                        "affected_rows": f"coalesce(ra{k}, 0)",
+                        "total_rows": f"coalesce(rt{k}, 0)",
+                    }
+                )
+            )
+        frames.append(df.selectExpr(*aggregates).selectExpr(rows_of(rows)))
+    return union_all(frames)

@@ -60,22 +60,30 @@ def profile_run(
         bad = non_text_columns(raw)
         if bad:
             raise TypeError("raw columns must be text: " + ", ".join(bad))
-        store.append("table_profiles", run_id, profiling.table_profile(raw))
-        store.append("column_profiles", run_id, profiling.column_profile(raw))
-        # One small row per column: the distinct estimates choose which columns
-        # the frequency profile counts exactly.
-        estimates = {
-            (r.table_name, r.column_name): r.approximate_distinct_count
-            for r in store.read_all("column_profiles")
-            .where(F.col("run_id") == run_id)
-            .select("table_name", "column_name", "approximate_distinct_count")
-            .collect()
-        }
-        store.append(
-            "value_profiles", run_id, profiling.value_frequencies(raw, estimates=estimates)
-        )
-        store.append("type_profiles", run_id, profiling.type_compatibility(raw, candidates))
-        store.append("check_results", run_id, checks.check_suite(raw, rules))
+        # One scan per table yields the table, column and type profiles and the
+        # row-level rules; the small result is kept for the three writes.
+        row_rules = checks.row_level_parts(raw, rules)
+        passed = profiling.table_pass(raw, candidates, row_rules).cache()
+        try:
+            kind = F.col("kind")
+            store.append("table_profiles", run_id, passed.where(kind == "table"))
+            store.append("column_profiles", run_id, passed.where(kind == "column"))
+            store.append("type_profiles", run_id, passed.where(kind == "type"))
+            # One small row per column: the distinct estimates choose which
+            # columns the frequency profile counts exactly.
+            estimates = {
+                (r.table_name, r.column_name): r.approximate_distinct_count
+                for r in passed.where(kind == "column")
+                .select("table_name", "column_name", "approximate_distinct_count")
+                .collect()
+            }
+            rule_rows = passed.where(kind == "rule").select(*checks.COUNT_COLUMNS)
+            store.append(
+                "value_profiles", run_id, profiling.value_frequencies(raw, estimates=estimates)
+            )
+            store.append("check_results", run_id, checks.check_suite(raw, rules, rule_rows))
+        finally:
+            passed.unpersist()
     except Exception as error:
         store.finish(run_id, clock(), "failed", f"{type(error).__name__}: {error}")
         raise
