@@ -164,43 +164,63 @@ def column_profile(tables: Tables, lg_k: int = SKETCH_LG_K) -> DataFrame:
     return union_all(frames)
 
 
-def _cells(table: str, df: DataFrame, columns: list[str]) -> DataFrame:
-    """Unpivot to (table_name, column_name, value) without leaving the JVM."""
+def _cells(df: DataFrame, columns: list[tuple[int, str]]) -> DataFrame:
+    """Unpivot to (column_id, value) without leaving the JVM.  A small integer
+    identifies the column, so shuffled rows do not carry table and column names."""
     return df.selectExpr(
         rows_of(
             [
-                named_struct(
-                    [
-                        ("table_name", text(table)),
-                        ("column_name", text(c)),
-                        ("value", f"CAST({quote(c)} AS string)"),
-                    ]
-                )
-                for c in columns
+                named_struct([("column_id", str(i)), ("value", f"CAST({quote(c)} AS string)")])
+                for i, c in columns
             ]
         )
     )
 
 
-def value_counts(tables: Tables, columns: dict[str, list[str]] | None = None) -> DataFrame:
-    """table_name, column_name, value, n: rows per exact value (NULL included).
+def _column_ids(tables: Tables, columns: dict[str, list[str]] | None) -> list[tuple[int, str, str, str]]:
+    """(column_id, table, column, type) for the chosen columns of every table."""
+    out = []
+    for t, df in tables.items():
+        cols = source_columns(df) if columns is None else columns.get(t, [])
+        out += [(len(out) + k, t, c, _type_name(df, c)) for k, c in enumerate(cols)]
+    return out
+
+
+def _id_counts(tables: Tables, ids: list[tuple[int, str, str, str]]) -> DataFrame | None:
+    """column_id, value, n: rows per exact value (NULL included).
 
     Partial aggregation before the shuffle collapses repeated values per task,
     so a value holding a third of all rows costs one row per task.
     """
     frames = []
     for t, df in tables.items():
-        cols = source_columns(df) if columns is None else columns.get(t, [])
-        if cols:
-            frames.append(_cells(t, df, cols))
+        mine = [(i, c) for i, tt, c, _ in ids if tt == t]
+        if mine:
+            frames.append(_cells(df, mine))
     if not frames:
+        return None
+    return union_all(frames).groupBy("column_id", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _names(spark, ids: list[tuple[int, str, str, str]]) -> DataFrame:
+    # One row per column: a bounded side, broadcast to label results.
+    return F.broadcast(
+        spark.createDataFrame(
+            ids, "column_id int, table_name string, column_name string, data_type string"
+        )
+    )
+
+
+def value_counts(tables: Tables, columns: dict[str, list[str]] | None = None) -> DataFrame:
+    """table_name, column_name, value, n: rows per exact value (NULL included)."""
+    ids = _column_ids(tables, columns)
+    counts = _id_counts(tables, ids)
+    if counts is None:
         return _spark(tables).createDataFrame(
             [], "table_name string, column_name string, value string, n bigint"
         )
-    return (
-        union_all(frames)
-        .groupBy("table_name", "column_name", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(_names(_spark(tables), ids), "column_id").select(
+        "table_name", "column_name", "value", "n"
     )
 
 
@@ -208,9 +228,12 @@ def column_profile_exact(tables: Tables) -> DataFrame:
     """The column profile with an exact distinct count, from one pass over the
     per-(column, value) counts; empty tables still yield a row per column."""
     spark = _spark(tables)
-    counts = value_counts(tables)
+    ids = _column_ids(tables, None)
+    counts = _id_counts(tables, ids)
+    if counts is None:
+        return spark.createDataFrame([], COLUMN_PROFILE_SCHEMA)
     v = F.col("value")
-    stats = counts.groupBy("table_name", "column_name").agg(
+    stats = counts.groupBy("column_id").agg(
         F.sum("n").alias("row_count"),
         F.sum(F.when(v.isNull(), F.col("n"))).alias("null_count"),
         F.sum(F.when(F.expr(is_empty_sql("value")), F.col("n"))).alias("empty_count"),
@@ -220,12 +243,8 @@ def column_profile_exact(tables: Tables) -> DataFrame:
         F.min(F.length(v)).alias("minimum_length"),
         F.max(F.length(v)).alias("maximum_length"),
     )
-    meta = spark.createDataFrame(
-        [(t, c, _type_name(df, c)) for t, df in tables.items() for c in source_columns(df)],
-        "table_name string, column_name string, data_type string",
-    )
-    # meta has one row per column: a bounded side.
-    joined = F.broadcast(meta).join(stats, ["table_name", "column_name"], "left")
+    # Row counts of tables whose columns hold no rows come out as zero.
+    joined = _names(spark, ids).join(stats, "column_id", "left")
     zero = F.lit(0).cast("bigint")
     return joined.select(
         "table_name",
