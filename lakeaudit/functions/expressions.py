@@ -45,18 +45,36 @@ def trim_sql(e: str) -> str:
     return f"btrim({e}, {text(SPACE_CHARACTERS)})"
 
 
-def blank_to_null_sql(e: str) -> str:
-    return f"nullif({trim_sql(e)}, '')"
+def _space_set() -> str:
+    return ", ".join(text(ch) for ch in SPACE_CHARACTERS)
 
 
-def is_blank_sql(e: str) -> str:
-    """NULL, or empty after trimming; never NULL itself."""
-    return f"({e} IS NULL OR {trim_sql(e)} = '')"
+def _starts_with_space(e: str) -> str:
+    return f"substr({e}, 1, 1) IN ({_space_set()})"
+
+
+def _ends_with_space(e: str) -> str:
+    return f"substr({e}, -1, 1) IN ({_space_set()})"
+
+
+def blank_to_null_sql(e: str) -> str:
+    """The trimmed value, NULL when nothing is left.  Most values neither start
+    nor end with a space character, and skip the trim."""
+    return (
+        f"CASE WHEN {_starts_with_space(e)} OR {_ends_with_space(e)} "
+        f"THEN nullif({trim_sql(e)}, '') ELSE nullif({e}, '') END"
+    )
 
 
 def is_empty_sql(e: str) -> str:
-    """Not NULL but empty after trimming."""
-    return f"({e} IS NOT NULL AND {trim_sql(e)} = '')"
+    """Not NULL but empty after trimming.  A non-empty all-space value starts
+    with a space character, so other values skip the trim."""
+    return f"({e} = '' OR ({_starts_with_space(e)} AND {trim_sql(e)} = ''))"
+
+
+def is_blank_sql(e: str) -> str:
+    """NULL, or empty after trimming; never NULL itself."""
+    return f"({e} IS NULL OR {is_empty_sql(e)})"
 
 
 def _when(e: str, pattern: str, then: str) -> str:

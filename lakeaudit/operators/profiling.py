@@ -346,15 +346,16 @@ def type_compatibility(tables: Tables, candidates: list[tuple[str, str, str]]) -
             by_table.setdefault(t, []).append((c, target))
     frames = []
     for t, cands in by_table.items():
-        aggregates, structs = [], []
+        aggregates, structs, projected = [], [], []
         for i, (c, target) in enumerate(cands):
+            # Trim and parse once per row in a code-generated projection.
             v = blank_to_null_sql(quote(c))
-            p = parse_typed_sql(v, target)
+            projected += [f"{v} AS _v{i}", f"{parse_typed_sql(v, target)} AS _p{i}"]
             aggregates += [
-                f"count({v}) AS p{i}",
-                f"count({p}) AS v{i}",
-                f"min({p}) AS lo{i}",
-                f"max({p}) AS hi{i}",
+                f"count(_v{i}) AS p{i}",
+                f"count(_p{i}) AS v{i}",
+                f"min(_p{i}) AS lo{i}",
+                f"max(_p{i}) AS hi{i}",
             ]
             structs.append(
                 named_struct(
@@ -370,7 +371,9 @@ def type_compatibility(tables: Tables, candidates: list[tuple[str, str, str]]) -
                     ]
                 )
             )
-        frames.append(tables[t].selectExpr(*aggregates).selectExpr(rows_of(structs)))
+        frames.append(
+            tables[t].selectExpr(*projected).selectExpr(*aggregates).selectExpr(rows_of(structs))
+        )
     if not frames:
         return _spark(tables).createDataFrame([], TYPE_PROFILE_SCHEMA)
     return union_all(frames)
@@ -555,10 +558,12 @@ def table_pass(
                     }
                 )
             )
+        projected = [quote(c) for c in df.columns]
         for j, (c, target) in enumerate(by_table_cands.get(t, [])):
+            # Trim and parse once per row in a code-generated projection.
             v = blank_to_null_sql(quote(c))
-            p = parse_typed_sql(v, target)
-            aggregates += [f"count({v}) AS tp{j}", f"count({p}) AS tv{j}", f"min({p}) AS tlo{j}", f"max({p}) AS thi{j}"]
+            projected += [f"{v} AS _v{j}", f"{parse_typed_sql(v, target)} AS _p{j}"]
+            aggregates += [f"count(_v{j}) AS tp{j}", f"count(_p{j}) AS tv{j}", f"min(_p{j}) AS tlo{j}", f"max(_p{j}) AS thi{j}"]
             rows.append(
                 _pass_row(
                     {
@@ -587,5 +592,5 @@ def table_pass(
                     }
                 )
             )
-        frames.append(df.selectExpr(*aggregates).selectExpr(rows_of(rows)))
+        frames.append(df.selectExpr(*projected).selectExpr(*aggregates).selectExpr(rows_of(rows)))
     return union_all(frames)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,9 +67,6 @@ def profile_run(
         passed = profiling.table_pass(raw, candidates, row_rules).cache()
         try:
             kind = F.col("kind")
-            store.append("table_profiles", run_id, passed.where(kind == "table"))
-            store.append("column_profiles", run_id, passed.where(kind == "column"))
-            store.append("type_profiles", run_id, passed.where(kind == "type"))
             # One small row per column: the distinct estimates choose which
             # columns the frequency profile counts exactly.
             estimates = {
@@ -78,10 +76,18 @@ def profile_run(
                 .collect()
             }
             rule_rows = passed.where(kind == "rule").select(*checks.COUNT_COLUMNS)
-            store.append(
-                "value_profiles", run_id, profiling.value_frequencies(raw, estimates=estimates)
-            )
-            store.append("check_results", run_id, checks.check_suite(raw, rules, rule_rows))
+            writes = {
+                "table_profiles": passed.where(kind == "table"),
+                "column_profiles": passed.where(kind == "column"),
+                "type_profiles": passed.where(kind == "type"),
+                "value_profiles": profiling.value_frequencies(raw, estimates=estimates),
+                "check_results": checks.check_suite(raw, rules, rule_rows),
+            }
+            # The stores are independent: submit them as concurrent Spark jobs.
+            with ThreadPoolExecutor(len(writes)) as pool:
+                futures = [pool.submit(store.append, name, run_id, df) for name, df in writes.items()]
+                for f in futures:
+                    f.result()
         finally:
             passed.unpersist()
     except Exception as error:

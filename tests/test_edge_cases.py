@@ -178,3 +178,14 @@ def test_preset_sizes():
     assert len(presets.type_candidates()) == 30
     assert len(presets.staging_tests()) == 44
     assert len(presets.staging_models()) == 9
+
+
+def test_trimming_uses_every_space_character(spark):
+    values = [" 7　", " 8", "9 ", "\t5", "1\n", "  ", "　"]
+    t = {"t": frame(spark, values)}
+    (r,) = profiling.type_compatibility(t, [("t", "v", "INTEGER")]).collect()
+    # Tabs and newlines are content: '\t5' and '1\n' are populated but invalid.
+    assert (r.populated_count, r.valid_count, r.minimum_value, r.maximum_value) == (5, 3, "7", "9")
+    (p,) = profiling.column_profile_exact(t).collect()
+    assert p.empty_count == 2
+    assert counts(spark, t, checks.KeyPopulated("t", ("v",))) == (2, 7)
