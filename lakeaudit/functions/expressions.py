@@ -18,14 +18,16 @@ SPACE_CHARACTERS = (
     "\u202f\u205f\u3000"
 )
 
+# Patterns must match the whole text; they end in \z, since $ would also
+# accept a trailing line break.
 # Optional sign, digits, optional fraction.
-DECIMAL_NUMBER = "^[+-]?[0-9]+([.][0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?[0-9]+([.][0-9]+)?\z"
 # YYYY-MM-DD HH:MM:SS
-TIMESTAMP_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # YYYY-MM-DD, optionally followed by a space and HH:MM:SS
-TIMESTAMP_OR_DATE_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+TIMESTAMP_OR_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 # YYYY-MM-DD
-DATE_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 TARGET_TYPES = ("TIMESTAMP", "DATE", "INTEGER", "DECIMAL(18,2)", "DOUBLE", "BOOLEAN")
 STAGED_TYPES = ("string", "int", "decimal(18,2)", "double", "timestamp_ntz", "date")

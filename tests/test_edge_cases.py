@@ -189,3 +189,11 @@ def test_trimming_uses_every_space_character(spark):
     (p,) = profiling.column_profile_exact(t).collect()
     assert p.empty_count == 2
     assert counts(spark, t, checks.KeyPopulated("t", ("v",))) == (2, 7)
+
+
+def test_trailing_line_breaks_never_parse(spark):
+    values = ["1\n", "2018-01-01 10:00:00\n", "2018-01-01\r\n", "5.5\n"]
+    t = {"t": frame(spark, values)}
+    cands = [("t", "v", ty) for ty in ("INTEGER", "DOUBLE", "DECIMAL(18,2)", "TIMESTAMP", "DATE")]
+    for r in profiling.type_compatibility(t, cands).collect():
+        assert r.valid_count == 0, r.target_type
