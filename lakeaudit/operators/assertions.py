@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lakeaudit.functions.expressions import named_struct, quote, rows_of, text
 from lakeaudit.operators.common import union_all
-from lakeaudit.operators.staging import Model, bad_flag
+from lakeaudit.operators.staging import Model, bad_flag, stage_lenient
 
 Staged = Mapping[str, DataFrame]
 TEST_RESULT_COLUMNS = ("model", "test_type", "column_names", "failures", "status")
@@ -33,8 +33,9 @@ def _bad_rows_sql(models: Mapping[str, Model], model: str, columns) -> str:
     return " OR ".join(flags) if flags else "false"
 
 
-def _bad_rows(models: Mapping[str, Model], staged: DataFrame, model: str, columns) -> Column:
-    return F.expr(_bad_rows_sql(models, model, columns))
+def _bad_count(staged: Staged, models: Mapping[str, Model], model: str, columns) -> Column:
+    """Scalar: rows of the model whose read columns failed their cast."""
+    return staged[model].selectExpr(f"count_if({_bad_rows_sql(models, model, columns)})").scalar()
 
 
 def _as_text(c: Column) -> Column:
@@ -129,9 +130,9 @@ class Unique(DataTest):
         )
 
     def outcome(self, staged, models):
-        bad = staged[self.model].agg(F.count_if(_bad_rows(models, None, self.model, self.columns)))
+        bad = _bad_count(staged, models, self.model, self.columns)
         return self.groups(staged).agg(F.count(F.lit(1)).alias("failures")).select(
-            "failures", bad.scalar().alias("bad_rows")
+            "failures", bad.alias("bad_rows")
         )
 
     def listing(self, staged: Staged) -> DataFrame:
@@ -206,11 +207,7 @@ class AcceptedValues(DataTest):
         )
 
     def _bad(self, staged, models) -> Column:
-        return (
-            staged[self.model]
-            .agg(F.count_if(_bad_rows(models, None, self.model, self.columns)))
-            .scalar()
-        )
+        return _bad_count(staged, models, self.model, self.columns)
 
     def outcome(self, staged, models):
         return self.outside(staged).agg(F.count(F.lit(1)).alias("failures")).select(
@@ -254,11 +251,7 @@ class UniqueGrain(DataTest):
         )
 
     def _bad(self, staged, models) -> Column:
-        return (
-            staged[self.model]
-            .agg(F.count_if(_bad_rows(models, None, self.model, self.columns)))
-            .scalar()
-        )
+        return _bad_count(staged, models, self.model, self.columns)
 
     def outcome(self, staged, models):
         return self.groups(staged).agg(F.count(F.lit(1)).alias("failures")).select(
@@ -285,8 +278,7 @@ def _error_row(any_df: DataFrame, bad: Column) -> DataFrame:
 
 
 def stage_all_lenient(raw: Mapping[str, DataFrame], models: list[Model]) -> dict[str, DataFrame]:
-    from lakeaudit.operators.staging import stage_lenient
-
+    """The lenient staged table of every model whose raw table is present."""
     return {m.name: stage_lenient(raw[m.source_table], m) for m in models if m.source_table in raw}
 
 
