@@ -68,3 +68,21 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
             assert 0 <= r.affected_rows <= r.total_rows
     for r in profiling.type_compatibility(raw, presets.type_candidates()).collect():
         assert r.valid_count + r.invalid_count == r.populated_count
+
+
+def test_hot_keys_are_combined_before_each_shuffle(spark):
+    # A third of the rows share one key; every hash exchange of the grouped
+    # rules must sit above a partial aggregate, so the key is combined per task.
+    rows = [("hot", str(i)) for i in range(300)] + [(f"k{i}", str(i)) for i in range(600)]
+    t = {"c": spark.createDataFrame(rows, "key string, other string"),
+         "p": spark.createDataFrame([("hot",), ("k1",)], "key string")}
+    rules = [checks.KeyUnique("c", ("key",)), checks.Repeats("r", "c", "key"),
+             checks.Reference("c", "key", "p", "key")]
+    for rule in rules:
+        lines = rule.counts(t)._jdf.queryExecution().executedPlan().toString().split("\n")
+        exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+        assert exchanges
+        for i in exchanges:
+            assert "HashAggregate" in lines[i + 1], lines[i + 1]
+    (r,) = checks.rule_counts(t, [rules[0]]).collect()
+    assert (r.affected_rows, r.total_rows) == (299, 900)
