@@ -81,3 +81,11 @@ def stage_with_quarantine(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         results = list(pool.map(lambda w: _quarantine_one(*w), work))
     return spark.createDataFrame(results, "model string, staged_rows bigint, quarantined_rows bigint")
+
+
+def read_quarantine(spark: SparkSession, output_root: str) -> DataFrame:
+    """table_name, raw_row (JSON text), failing_columns of every quarantined row
+    written by :func:`stage_with_quarantine` under ``output_root``."""
+    return spark.read.parquet(f"{output_root.rstrip('/')}/_quarantine/*").select(
+        "table_name", "raw_row", "failing_columns"
+    )
