@@ -34,7 +34,10 @@ def _bad_rows_sql(models: Mapping[str, Model], model: str, columns) -> str:
 
 
 def _bad_count(staged: Staged, models: Mapping[str, Model], model: str, columns) -> Column:
-    """Scalar: rows of the model whose read columns failed their cast."""
+    """Scalar: rows of the model whose read columns failed their cast.  Text
+    columns cannot fail, so tests reading only those need no extra scan."""
+    if not any(models[model].column(c).is_cast for c in columns):
+        return F.lit(0).cast("bigint")
     return staged[model].selectExpr(f"count_if({_bad_rows_sql(models, model, columns)})").scalar()
 
 

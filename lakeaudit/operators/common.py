@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +23,20 @@ def source_columns(df: DataFrame) -> list[str]:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames with equal column names; Spark runs all branches in one job."""
+    """Stack frames with equal column names; Spark runs all branches in one job.
+
+    Frames are combined as a balanced tree, which keeps the analysed plans
+    shallow when many small results are stacked.
+    """
     frames = list(frames)
     if not frames:
         raise ValueError("nothing to union")
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    while len(frames) > 1:
+        frames = [
+            frames[i].unionByName(frames[i + 1]) if i + 1 < len(frames) else frames[i]
+            for i in range(0, len(frames), 2)
+        ]
+    return frames[0]
 
 
 def rows_as_structs(structs: list[Column]) -> Column:
