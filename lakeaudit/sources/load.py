@@ -20,6 +20,7 @@ from lakeaudit.sources.csv import add_lineage, csv_raw_scan
 from lakeaudit.sources.files import delete_own, exists, is_file
 
 COMMITS = "_loads"
+MANIFESTS = "_manifests"
 COMMIT_SCHEMA = (
     "load_id string, loaded_at timestamp, committed_at timestamp, "
     "tables array<struct<table_name: string, rows: bigint>>"
@@ -47,9 +48,15 @@ def full_refresh_load(
     registry: Mapping[str, str],
     loaded_at: dt.datetime,
     load_id: str | None = None,
+    record_manifest: bool = False,
 ) -> DataFrame:
     """Load every registered CSV unchanged as text with lineage; one row per
-    table with its row count, in registry order."""
+    table with its row count, in registry order.
+
+    With ``record_manifest`` the SHA-256 of every loaded file is stored with
+    the load (before its commit record), so later loads can be compared file
+    by file; this reads the sources once more.
+    """
     paths = source_paths(spark, source_root, registry)
     load_id = load_id or uuid.uuid4().hex
     if loaded_at.tzinfo is None:
@@ -69,6 +76,10 @@ def full_refresh_load(
             observed = Observation(f"rows_{table}_{load_id}")
             raw.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
             counts.append((table, int(observed.get["rows"])))
+        if record_manifest:
+            target = _join(raw_root, f"{MANIFESTS}/load_id={load_id}")
+            written.append(target)
+            loaded_files(spark, source_root, registry).write.mode("errorifexists").parquet(target)
     except Exception:
         for target in written:
             delete_own(spark, target)
@@ -121,6 +132,48 @@ def loaded_tables(spark: SparkSession, raw_root: str) -> DataFrame:
     return out
 
 
+def loaded_files(spark: SparkSession, source_root: str, registry: Mapping[str, str]) -> DataFrame:
+    """path, sha256 of the CSV files a load of ``registry`` reads: registered
+    files, and the CSV files inside registered folders."""
+    from lakeaudit.sources.manifest import file_manifest
+
+    entries = [rel.rstrip("/") for rel in registry]
+    inside = F.lit(False)
+    for rel in entries:
+        inside = inside | (F.col("path") == rel) | F.col("path").startswith(rel + "/")
+    return file_manifest(spark, source_root).where(inside)
+
+
+def load_manifest(spark: SparkSession, raw_root: str, load_id: str) -> DataFrame:
+    """path, sha256 recorded with a committed load."""
+    return spark.read.schema("path string, sha256 string").parquet(
+        _join(raw_root, f"{MANIFESTS}/load_id={load_id}")
+    )
+
+
+def committed_loads(spark: SparkSession, raw_root: str) -> DataFrame:
+    """load_id, loaded_at, committed_at of every committed load."""
+    return spark.read.schema(COMMIT_SCHEMA).parquet(_join(raw_root, COMMITS)).select(
+        "load_id", "loaded_at", "committed_at"
+    )
+
+
+def manifest_drift(spark: SparkSession, raw_root: str, older: str, newer: str) -> DataFrame:
+    """path, change ('added', 'removed' or 'changed'), previous_sha256, sha256:
+    the source files that differ between two committed loads."""
+    before = load_manifest(spark, raw_root, older).withColumnRenamed("sha256", "previous_sha256")
+    after = load_manifest(spark, raw_root, newer)
+    both = before.join(after, "path", "full")
+    change = (
+        F.when(F.col("previous_sha256").isNull(), "added")
+        .when(F.col("sha256").isNull(), "removed")
+        .when(F.col("previous_sha256") != F.col("sha256"), "changed")
+    )
+    return both.select("path", change.alias("change"), "previous_sha256", "sha256").where(
+        F.col("change").isNotNull()
+    )
+
+
 def rows_per_source_file(raw: DataFrame) -> DataFrame:
     """source_file, rows: loaded rows per source file, from the lineage column."""
     return raw.groupBy(F.col("_source_file").alias("source_file")).agg(
