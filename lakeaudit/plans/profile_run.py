@@ -64,7 +64,7 @@ def profile_run(
         # One scan per table yields the table, column and type profiles and the
         # row-level rules; the small result is kept for the three writes.
         row_rules = checks.row_level_parts(raw, rules)
-        passed = profiling.table_pass(raw, candidates, row_rules).cache()
+        passed = _durable(profiling.table_pass(raw, candidates, row_rules))
         try:
             kind = F.col("kind")
             # One small row per column: the distinct estimates choose which
@@ -97,6 +97,18 @@ def profile_run(
     return run_result(store, run_id)
 
 
+def _durable(df: DataFrame) -> DataFrame:
+    """Keep the small pass result for its several readers.
+
+    With a checkpoint folder set, the rows are written there, so a lost
+    executor does not send the run back to scanning every table; otherwise
+    they are cached and recomputed if lost.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.cache()
+
+
 def run_result(store: AuditStore, run_id: str) -> DataFrame:
     """run_id, status, table_count, failed_check_count of one run."""
     tables = store.read("table_profiles", run_id).agg(F.count(F.lit(1))).scalar()
