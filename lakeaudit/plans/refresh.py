@@ -62,9 +62,13 @@ def nightly_refresh(
     errors = built.where("status = 'error'").count()
     results.append(("build", "succeeded" if errors == 0 else "failed", errors))
 
-    outcomes = test_outcomes(stage_all_lenient(raw, models), models, presets.staging_tests())
-    outcomes.write.parquet(f"{root}/tests/run_id={run_id}")
-    recorded = spark.read.parquet(f"{root}/tests/run_id={run_id}")
-    not_passing = recorded.where("status <> 'pass'").count()
-    results.append(("test", "succeeded" if not_passing == 0 else "failed", not_passing))
+    try:
+        outcomes = test_outcomes(stage_all_lenient(raw, models), models, presets.staging_tests())
+        outcomes.write.parquet(f"{root}/tests/run_id={run_id}")
+        recorded = spark.read.parquet(f"{root}/tests/run_id={run_id}")
+        not_passing = recorded.where("status <> 'pass'").count()
+        results.append(("test", "succeeded" if not_passing == 0 else "failed", not_passing))
+    except Exception:
+        # The tests could not run at all, e.g. a tested column is missing.
+        results.append(("test", "failed", None))
     return spark.createDataFrame(results, "stage string, status string, findings bigint")

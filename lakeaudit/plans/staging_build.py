@@ -27,8 +27,9 @@ def _count(df: DataFrame, label: str) -> tuple[DataFrame, Observation]:
 
 
 def _build_one(raw: DataFrame, model: Model, target: str) -> tuple[str, str, int | None]:
-    staged, obs = _count(stage(raw, model), model.name)
+    """Write one model; a missing column or a failed cast makes it ``error``."""
     try:
+        staged, obs = _count(stage(raw, model), model.name)
         staged.write.mode("errorifexists").parquet(target)
     except Exception:
         delete_own(raw.sparkSession, target)
