@@ -20,6 +20,7 @@ from lakeaudit.sources.csv import csv_raw_scan
 
 SAMPLE_LINES = 64
 DELIMITERS = (",", ";", "\t", "|")
+QUOTES = ('"', "'")
 IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_ .-]*$")
 
 
@@ -47,10 +48,23 @@ def _records(text: str, delimiter: str, quote: str) -> list[list[str]]:
     return records[:-1] if len(records) > 1 else records
 
 
+def _quote_for(text: str) -> str:
+    """The quote character that most often opens a field (after a delimiter or
+    at a line start); double quotes when none does."""
+    best, best_hits = '"', 0
+    for q in QUOTES:
+        hits = sum(text.count(d + q) for d in DELIMITERS) + sum(
+            1 for line in text.split("\n") if line.startswith(q)
+        )
+        if hits > best_hits:
+            best, best_hits = q, hits
+    return best
+
+
 def detect(text: str) -> Dialect:
-    """Pick the delimiter giving the most consistent field count above one, the
-    quote character, and whether the first record is a header."""
-    quote = '"'
+    """Pick the quote character, the delimiter giving the most consistent field
+    count above one, and whether the first record is a header."""
+    quote = _quote_for(text)
     best, best_score = ",", (-1.0, 0)
     for d in DELIMITERS:
         recs = _records(text, d, quote)
