@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,10 @@ class RunIdReused(ValueError):
     """A run id that already has a ledger entry was offered again."""
 
 
+# Run ids name partition folders, so they are limited to path-safe characters.
+RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9._:-]*")
+
+
 def _utc(t: dt.datetime) -> dt.datetime:
     return t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t
 
@@ -104,6 +109,8 @@ class AuditStore:
 
     def begin(self, run_id: str, started_at: dt.datetime, source_schema: str = "raw") -> None:
         """Record a run as ``running``; refuse a run id seen before."""
+        if not RUN_ID.fullmatch(run_id):
+            raise ValueError(f"run id {run_id!r} must be letters, digits, '.', '_', ':' or '-'")
         if self._current(run_id) is not None:
             raise RunIdReused(f"run id {run_id!r} is already in the ledger")
         self._append_event((run_id, 0, _utc(started_at), None, "running", source_schema, None))
