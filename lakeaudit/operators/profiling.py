@@ -522,75 +522,101 @@ def table_pass(
         by_table_rules.setdefault(t, []).append((name, affected, total))
     frames = []
     for t, df in tables.items():
-        cols = source_columns(df)
-        aggregates = ["count(1) AS rows"]
-        rows = [
+        all_cols = source_columns(df)
+        # Very wide tables are profiled in batches of columns, one scan each, to
+        # bound the size of each aggregate; the first batch carries the rest.
+        batches = list(_batches(all_cols, WIDE_BATCH)) or [[]]
+        for b, cols in enumerate(batches):
+            frames.append(
+                _table_pass_batch(
+                    t, df, cols, len(all_cols), b == 0,
+                    by_table_cands.get(t, []) if b == 0 else [],
+                    by_table_rules.get(t, []) if b == 0 else [],
+                    lg_k,
+                )
+            )
+    return union_all(frames)
+
+
+def _table_pass_batch(
+    t: str,
+    df: DataFrame,
+    cols: list[str],
+    column_count: int,
+    with_table_row: bool,
+    cands: list[tuple[str, str]],
+    rules: list[tuple[str, str, str]],
+    lg_k: int,
+) -> DataFrame:
+    aggregates = ["count(1) AS rows"]
+    rows = []
+    if with_table_row:
+        rows.append(
             _pass_row(
-                {"kind": "'table'", "table_name": text(t), "row_count": "rows", "column_count": str(len(cols))}
+                {"kind": "'table'", "table_name": text(t), "row_count": "rows", "column_count": str(column_count)}
             )
+        )
+    for i, name in enumerate(cols):
+        c = quote(name)
+        aggregates += [
+            f"count_if({c} IS NULL) AS n{i}",
+            f"count_if({is_empty_sql(c)}) AS e{i}",
+            f"{distinct_estimate_sql(c, lg_k)} AS d{i}",
+            f"min({c}) AS lo{i}",
+            f"max({c}) AS hi{i}",
+            f"min(length({c})) AS ml{i}",
+            f"max(length({c})) AS xl{i}",
         ]
-        for i, name in enumerate(cols):
-            c = quote(name)
-            aggregates += [
-                f"count_if({c} IS NULL) AS n{i}",
-                f"count_if({is_empty_sql(c)}) AS e{i}",
-                f"{distinct_estimate_sql(c, lg_k)} AS d{i}",
-                f"min({c}) AS lo{i}",
-                f"max({c}) AS hi{i}",
-                f"min(length({c})) AS ml{i}",
-                f"max(length({c})) AS xl{i}",
-            ]
-            rows.append(
-                _pass_row(
-                    {
-                        "kind": "'column'",
-                        "table_name": text(t),
-                        "column_name": text(name),
-                        "data_type": text(_type_name(df, name)),
-                        "row_count": "rows",
-                        "null_count": f"n{i}",
-                        "empty_count": f"e{i}",
-                        "approximate_distinct_count": f"d{i}",
-                        "minimum_value": f"lo{i}",
-                        "maximum_value": f"hi{i}",
-                        "minimum_length": f"ml{i}",
-                        "maximum_length": f"xl{i}",
-                    }
-                )
+        rows.append(
+            _pass_row(
+                {
+                    "kind": "'column'",
+                    "table_name": text(t),
+                    "column_name": text(name),
+                    "data_type": text(_type_name(df, name)),
+                    "row_count": "rows",
+                    "null_count": f"n{i}",
+                    "empty_count": f"e{i}",
+                    "approximate_distinct_count": f"d{i}",
+                    "minimum_value": f"lo{i}",
+                    "maximum_value": f"hi{i}",
+                    "minimum_length": f"ml{i}",
+                    "maximum_length": f"xl{i}",
+                }
             )
-        projected = [quote(c) for c in df.columns]
-        for j, (c, target) in enumerate(by_table_cands.get(t, [])):
-            # Trim and parse once per row in a code-generated projection.
-            v = blank_to_null_sql(quote(c))
-            projected += [f"{v} AS _v{j}", f"{parse_typed_sql(v, target)} AS _p{j}"]
-            aggregates += [f"count(_v{j}) AS tp{j}", f"count(_p{j}) AS tv{j}", f"min(_p{j}) AS tlo{j}", f"max(_p{j}) AS thi{j}"]
-            rows.append(
-                _pass_row(
-                    {
-                        "kind": "'type'",
-                        "table_name": text(t),
-                        "column_name": text(c),
-                        "target_type": text(target),
-                        "populated_count": f"tp{j}",
-                        "valid_count": f"tv{j}",
-                        "invalid_count": f"tp{j} - tv{j}",
-                        "minimum_value": render_typed_sql(f"tlo{j}", target),
-                        "maximum_value": render_typed_sql(f"thi{j}", target),
-                    }
-                )
+        )
+    projected = [quote(c) for c in df.columns]
+    for j, (c, target) in enumerate(cands):
+        # Trim and parse once per row in a code-generated projection.
+        v = blank_to_null_sql(quote(c))
+        projected += [f"{v} AS _v{j}", f"{parse_typed_sql(v, target)} AS _p{j}"]
+        aggregates += [f"count(_v{j}) AS tp{j}", f"count(_p{j}) AS tv{j}", f"min(_p{j}) AS tlo{j}", f"max(_p{j}) AS thi{j}"]
+        rows.append(
+            _pass_row(
+                {
+                    "kind": "'type'",
+                    "table_name": text(t),
+                    "column_name": text(c),
+                    "target_type": text(target),
+                    "populated_count": f"tp{j}",
+                    "valid_count": f"tv{j}",
+                    "invalid_count": f"tp{j} - tv{j}",
+                    "minimum_value": render_typed_sql(f"tlo{j}", target),
+                    "maximum_value": render_typed_sql(f"thi{j}", target),
+                }
             )
-        for k, (name, affected, total) in enumerate(by_table_rules.get(t, [])):
-            aggregates += [f"{affected} AS ra{k}", f"{total} AS rt{k}"]
-            rows.append(
-                _pass_row(
-                    {
-                        "kind": "'rule'",
-                        "table_name": text(t),
-                        "check_name": text(name),
-                        "affected_rows": f"coalesce(ra{k}, 0)",
-                        "total_rows": f"coalesce(rt{k}, 0)",
-                    }
-                )
+        )
+    for k, (name, affected, total) in enumerate(rules):
+        aggregates += [f"{affected} AS ra{k}", f"{total} AS rt{k}"]
+        rows.append(
+            _pass_row(
+                {
+                    "kind": "'rule'",
+                    "table_name": text(t),
+                    "check_name": text(name),
+                    "affected_rows": f"coalesce(ra{k}, 0)",
+                    "total_rows": f"coalesce(rt{k}, 0)",
+                }
             )
-        frames.append(df.selectExpr(*projected).selectExpr(*aggregates).selectExpr(rows_of(rows)))
-    return union_all(frames)
+        )
+    return df.selectExpr(*projected).selectExpr(*aggregates).selectExpr(rows_of(rows))

@@ -197,3 +197,22 @@ def test_trailing_line_breaks_never_parse(spark):
     cands = [("t", "v", ty) for ty in ("INTEGER", "DOUBLE", "DECIMAL(18,2)", "TIMESTAMP", "DATE")]
     for r in profiling.type_compatibility(t, cands).collect():
         assert r.valid_count == 0, r.target_type
+
+
+def test_wide_tables_are_profiled_in_batches(spark, monkeypatch):
+    cols = [f"c{i}" for i in range(7)]
+    df = spark.createDataFrame([tuple(f"{r}-{i}" if (r + i) % 3 else None for i in range(7)) for r in range(6)],
+                               ", ".join(f"{c} string" for c in cols))
+    t = {"wide": df}
+    want = {r.column_name: r.asDict() for r in profiling.column_profile(t).collect()}
+    monkeypatch.setattr(profiling, "WIDE_BATCH", 3)
+    rule = checks.KeyPopulated("wide", ("c0",))
+    passed = profiling.table_pass(t, [("wide", "c6", "INTEGER")], checks.row_level_parts(t, [rule])).collect()
+    kinds = sorted(r.kind for r in passed)
+    assert kinds == ["column"] * 7 + ["rule", "table", "type"]
+    for r in passed:
+        if r.kind == "column":
+            got = {k: r[k] for k in want[r.column_name]}
+            assert got == want[r.column_name]
+        if r.kind == "table":
+            assert (r.row_count, r.column_count) == (6, 7)
