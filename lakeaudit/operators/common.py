@@ -39,11 +39,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return frames[0]
 
 
-def rows_as_structs(structs: list[Column]) -> Column:
-    """Turn a list of equally-shaped structs of one row into one row each."""
-    return F.inline(F.array(*structs))
-
-
 def has_columns(tables: Tables, requirements: Iterable[tuple[str, str]]) -> bool:
     """True when every (table, column) requirement exists in the given tables."""
     return all(t in tables and c in tables[t].columns for t, c in requirements)
