@@ -27,6 +27,16 @@ def _counts_only(df: DataFrame) -> DataFrame:
     return df.select(*checks.COUNT_COLUMNS)
 
 
+def _for_rules(spark: SparkSession, folder: str, rules) -> dict[str, DataFrame]:
+    """Open only the tables the rules read."""
+    needed = {t for r in rules for t, _ in r.requirements()}
+    return _raw(spark, folder, tuple(t for t in RAW if t in needed))
+
+
+def _rule_counts(spark: SparkSession, folder: str, rules) -> DataFrame:
+    return _counts_only(checks.rule_counts(_for_rules(spark, folder, rules), rules))
+
+
 # Profiles ------------------------------------------------------------------
 
 
@@ -90,37 +100,37 @@ def type_risk_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_populated(spark: SparkSession, folder: str) -> DataFrame:
     """Rows with a missing or blank key, for every declared key."""
-    return _counts_only(checks.rule_counts(_raw(spark, folder), presets.key_populated_rules()))
+    return _rule_counts(spark, folder, presets.key_populated_rules())
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Surplus rows repeating a declared key."""
-    return _counts_only(checks.rule_counts(_raw(spark, folder), presets.key_unique_rules()))
+    return _rule_counts(spark, folder, presets.key_unique_rules())
 
 
 def check_references(spark: SparkSession, folder: str) -> DataFrame:
     """Child rows whose populated key has no parent, per declared reference."""
-    return _counts_only(checks.rule_counts(_raw(spark, folder), presets.reference_rules()))
+    return _rule_counts(spark, folder, presets.reference_rules())
 
 
 def check_time_order(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose lifecycle timestamps run backwards."""
-    return _counts_only(checks.rule_counts(_raw(spark, folder), presets.time_order_rules()))
+    return _rule_counts(spark, folder, presets.time_order_rules())
 
 
 def check_non_negative(spark: SparkSession, folder: str) -> DataFrame:
     """Rows with a negative price, freight or payment value."""
-    return _counts_only(checks.rule_counts(_raw(spark, folder), presets.non_negative_rules()))
+    return _rule_counts(spark, folder, presets.non_negative_rules())
 
 
 def check_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Surplus occurrences of values that should usually be single."""
-    return _counts_only(checks.rule_counts(_raw(spark, folder), presets.repeat_rules()))
+    return _rule_counts(spark, folder, presets.repeat_rules())
 
 
 def check_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose items plus freight differ from payments by more than a cent."""
-    return _counts_only(checks.rule_counts(_raw(spark, folder), presets.reconciliation_rules()))
+    return _rule_counts(spark, folder, presets.reconciliation_rules())
 
 
 def check_suite(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,12 +140,14 @@ def check_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Unmatched child key values per declared reference, with row counts."""
-    return checks.orphan_rows(_raw(spark, folder), presets.reference_rules())
+    rules = presets.reference_rules()
+    return checks.orphan_rows(_for_rules(spark, folder, rules), rules)
 
 
 def duplicate_key_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Key values occurring on more than one row, per declared key."""
-    return checks.duplicate_key_groups(_raw(spark, folder), presets.key_unique_rules())
+    rules = presets.key_unique_rules()
+    return checks.duplicate_key_groups(_for_rules(spark, folder, rules), rules)
 
 
 def reconciliation_detail(spark: SparkSession, folder: str) -> DataFrame:
