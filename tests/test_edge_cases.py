@@ -246,3 +246,22 @@ def test_column_helpers_match_the_expression_texts(spark):
     except Exception as e:
         raised = "cannot cast t.v to int" in str(e)
     assert raised
+
+
+def test_failures_split_by_source_file_sum_to_the_rule_counts(spark):
+    rows = [("a", "f1"), ("a", "f2"), ("a", "f2"), ("b", "f1"), (None, "f3"), (" ", "f3"), ("c", "f3")]
+    child = spark.createDataFrame(rows, "k string, _source_file string")
+    parent = spark.createDataFrame([("a",), ("b",)], "k string")
+    t = {"c": child, "p": parent}
+    rules = [checks.KeyUnique("c", ("k",)), checks.KeyPopulated("c", ("k",)),
+             checks.Reference("c", "k", "p", "k"), checks.Repeats("rep", "c", "k")]
+    split = {}
+    for r in checks.failures_by_source_file(t, rules).collect():
+        split.setdefault(r.check_name, {})[r.source_file] = r.affected_rows
+    totals = {r.check_name: r.affected_rows for r in checks.rule_counts(t, rules).collect()}
+    for name, per_file in split.items():
+        assert sum(per_file.values()) == totals[name], name
+    # 'a' keeps its occurrence in f1, the smallest file; f2 holds both extras.
+    assert split["c_k_unique"] == {"f2": 2}
+    assert split["c_k_not_null"] == {"f3": 2}
+    assert split["c_k_references_p"] == {"f3": 1}
