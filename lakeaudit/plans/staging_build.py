@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lakeaudit.operators.staging import Model, quarantine_split, stage
 from lakeaudit.sources.files import delete_own
 
-CONCURRENT_JOBS = 4
+CONCURRENT_JOBS = 8
 
 
 def _count(df: DataFrame, label: str) -> tuple[DataFrame, Observation]:
