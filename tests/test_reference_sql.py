@@ -23,6 +23,14 @@ def test_job_matches_reference_sql(spark, data_dir, name, folder):
     sql = (SQL_DIR / f"{name}.sql").read_text()
     con = duckdb_over(path)
     df = getattr(jobs, name)(spark, path)
+    try:
+        df.collect()
+    except Exception as spark_error:
+        # Strict staging over values that do not convert: both engines must fail.
+        assert "cannot cast" in str(spark_error)
+        with pytest.raises(Exception, match="cannot cast"):
+            con.sql(sql).fetchall()
+        return
     assert_same(df, con, sql, ignore=OPEN.get(name, ()))
 
 
