@@ -138,6 +138,16 @@ def check_suite(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_suite(_raw(spark, folder), presets.raw_rules())
 
 
+def check_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed and observed rules of the suite, by category then name."""
+    return (
+        check_suite(spark, folder)
+        .where(F.col("status").isin("failed", "observed"))
+        .select("check_name", "category", "status", "affected_rows", "affected_rate", "description")
+        .orderBy("category", "check_name")
+    )
+
+
 def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Unmatched child key values per declared reference, with row counts."""
     rules = presets.reference_rules()
