@@ -20,6 +20,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 
 from lakeaudit.llm.batches import map_texts
+from lakeaudit.llm.remembered import Remembered
 
 SPACE = "▁"
 LETTER = "[A-Za-zÀ-ɏ]"
@@ -35,26 +36,6 @@ UNIT = re.compile(
     f"|{SPACE}*+[^{SPACE}]+|{SPACE}+"
 )
 WHOLE = re.compile(r".+", re.DOTALL)
-CACHED_UNITS = 300_000
-CACHED_LENGTH = 48
-
-
-class _Remembered(dict):
-    """Results of a function by its argument; those unused for long are forgotten."""
-
-    def __init__(self, function):
-        self._function, self._older = function, {}
-
-    def __missing__(self, key: str):
-        value = self._older.get(key)
-        if value is None:
-            value = self._function(key)
-        if len(key) <= CACHED_LENGTH:
-            if len(self) >= CACHED_UNITS:
-                self._older = dict(self)
-                self.clear()
-            self[key] = value
-        return value
 
 
 class PieceEncoder:
@@ -87,7 +68,7 @@ class PieceEncoder:
         self._stable: dict[tuple[int, int], bool] = {}
         self._lengths = [len(self._text.get(i, "")) for i in range(sp.get_piece_size())]
         self._shorter = [self._ids_prefix(i) for i in range(sp.get_piece_size())]
-        self._units = _Remembered(self._encode_unit)
+        self._units = Remembered(self._encode_unit)
 
     def encode(self, text: str) -> list[int]:
         return self.encode_joined(text)[1]
