@@ -12,7 +12,8 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, label: Column, rows: int
     """About ``rows`` labelled whole texts at most, as (text, label), in a fixed order.
 
     ``label`` is an expression over the labels table; rows where it or the text is
-    null are left out, as are those where ``keep`` (over ``doc_id``) is not true.  The
+    null are left out, as are those where ``keep`` (over ``doc_id``) is not true.  Each
+    label may fill an equal part of the rows, so rare ones are well represented.  The
     choice depends on ``doc_id`` alone, so reruns fit the same model.  Only the chosen
     ids are broadcast, and their number is bounded by ``rows``.
     """
@@ -20,9 +21,14 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, label: Column, rows: int
     if keep is not None:
         known = known.where(keep)
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
-    share = min(1.0, rows / max(1, known.count()))
+    counts = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     slot = F.pmod(F.xxhash64("doc_id", F.lit("labelled sample")), F.lit(SLOTS))
-    chosen = known.where(slot < int(share * SLOTS))
+    rest, chosen = rows, F.lit(False)
+    for i, (label_value, count) in enumerate(sorted(counts.items(), key=lambda c: c[1])):
+        share = min(1.0, rest / (len(counts) - i) / count)
+        rest -= share * count
+        chosen = chosen | ((F.col("label") == label_value) & (slot < int(share * SLOTS)))
+    chosen = known.where(chosen)
     texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
     return [(r.text, r.label) for r in sorted(texts.toLocalIterator(), key=lambda r: (r.doc_id, r.text))]
 

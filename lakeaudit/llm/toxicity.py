@@ -22,7 +22,7 @@ from lakeaudit.llm.labelled import sample_labelled
 
 BUCKETS = 1 << 17
 DIMENSIONS = 8
-PASSAGE = 24
+PASSAGE = 5
 SAMPLE_ROWS = 6000
 HELD_OUT_SHARE = 5
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
@@ -30,77 +30,77 @@ REMEMBERED_WORDS = 400_000
 
 
 def subwords(word: str) -> list[int]:
-    """Buckets of a word's character n-grams (3 to 5) and of the word itself."""
+    """Buckets of a word's character n-grams (3 to 6) and of the word itself."""
     marked = f"<{EDGES.sub('', word)}>"
-    raw = marked.encode("utf-8", "surrogatepass")
-    grams = [raw[i : i + n] for n in (3, 4, 5) for i in range(len(raw) - n + 1)]
-    return [crc32(g) % BUCKETS for g in [*grams[:200], raw]]
+    grams = [marked[i : i + n] for n in (3, 4, 5, 6) for i in range(len(marked) - n + 1)]
+    return [crc32(g.encode("utf-8", "surrogatepass")) % BUCKETS for g in [*grams, marked]]
 
 
 def split_words(text: str) -> list[str]:
     return text.lower().split()
 
 
+def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of several slices, one after another."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1]) + np.repeat(begins - (ends - sizes), sizes)
+
+
+def _sums(at: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """Sums of the values' rows by position."""
+    return np.stack([np.bincount(at, v, count) for v in values.T], 1).astype(np.float32)
+
+
 def train(rows: list[tuple[str, int]], epochs: int = 6, rate: float = 0.5, seed: int = 5) -> tuple[np.ndarray, float]:
     """Fit embeddings and softmax jointly by AdaGrad; gives each bucket's logit share and the bias.
 
     A document counts as toxic if any of its passages is (noisy or), so its label
     teaches the passages that explain it.
     """
+    ids: dict[str, int] = {}
+    docs = [(np.array([ids.setdefault(w, len(ids)) for w in split_words(t)], np.int32), y) for t, y in rows]
+    docs = [d for d in docs if len(d[0])]
+    if len({y for _, y in docs}) < 2:
+        share = sum(y for _, y in docs) / max(1, len(docs))
+        return np.zeros(BUCKETS), float(np.log((share + 0.01) / (1.01 - share)))
+    lists = [np.array(subwords(w), np.int32) for w in ids]
+    lengths_of = np.array([len(x) for x in lists])
+    begins_of, features = np.cumsum(lengths_of) - lengths_of, np.concatenate(lists)
     rng = np.random.default_rng(seed)
     emb = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     soft = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.array([2.0, -2.0], np.float32)
-    seen_emb, seen_soft, seen_bias = np.full(BUCKETS, 1e-3, np.float32), np.full_like(soft, 1e-1), np.full(2, 1e-1, np.float32)
-    if len({label for _, label in rows}) < 2:
-        share = sum(label for _, label in rows) / max(1, len(rows))
-        return np.zeros(BUCKETS), float(np.log((share + 0.01) / (1.01 - share)))
-    ids: dict[str, int] = {}
-    docs = []
-    for text, label in rows:
-        words = split_words(text)
-        if words:
-            docs.append((np.array([ids.setdefault(w, len(ids)) for w in words], np.int32), label))
-    features = [np.array(subwords(w), np.int32) for w in ids]
-    for _ in range(epochs):
-        order = rng.permutation(len(docs))
+    seen_emb, seen_soft, seen_bias = np.full(BUCKETS, 1e-10, np.float32), np.full_like(soft, 1e-4), np.full_like(bias, 1e-4)
+    for epoch in range(epochs):
+        order, step = rng.permutation(len(docs)), rate * (1 - epoch / epochs)
         for start in range(0, len(order), 16):
             group = [docs[i] for i in order[start : start + 16]]
+            counts = np.array([len(w) for w, _ in group])
+            label = np.array([y for _, y in group])
             words, at = np.unique(np.concatenate([w for w, _ in group]), return_inverse=True)
-            lists = [features[w] for w in words]
-            sizes = np.array([len(x) for x in lists])
-            flat, owner = np.concatenate(lists), np.repeat(np.arange(len(lists)), sizes)
-            vectors = np.add.reduceat(emb[flat], np.concatenate([[0], np.cumsum(sizes)[:-1]])) / sizes[:, None]
-            begin, doc_of = [], []
-            offset = 0
-            for d, (w, _) in enumerate(group):
-                cuts = list(range(offset, offset + len(w), PASSAGE))
-                begin += cuts
-                doc_of += [d] * len(cuts)
-                offset += len(w)
-            begin, doc_of = np.array(begin), np.array(doc_of)
-            lengths = np.diff(np.append(begin, offset))
+            sizes = lengths_of[words]
+            flat = features[_ranges(begins_of[words], sizes)]
+            vectors = np.add.reduceat(emb[flat], np.cumsum(sizes) - sizes) / sizes[:, None]
+            # Passages begin every few words and never span two documents.
+            passages = -(-counts // PASSAGE)
+            doc_of = np.repeat(np.arange(len(group)), passages)
+            begin = _ranges(np.zeros(len(group), int), passages) * PASSAGE + np.repeat(np.cumsum(counts) - counts, passages)
+            lengths = np.diff(np.append(begin, len(at)))
             means = np.add.reduceat(vectors[at], begin) / lengths[:, None]
             logits = means @ soft + bias
             toxic = 1 / (1 + np.exp(np.clip(logits[:, 0] - logits[:, 1], -30, 30)))
             clean = np.exp(np.bincount(doc_of, np.log1p(-np.minimum(toxic, 1 - 1e-7)), len(group)))
-            label = np.array([y for _, y in group])
-            # Gradient of the document's log loss by each passage's logit difference.
-            push = np.where(label[doc_of] == 1, -toxic * (clean / np.maximum(1 - clean, 1e-6))[doc_of], toxic)
-            push = (push / len(group)).astype(np.float32)
-            two = np.stack([-push, push], 1)
-            grad_soft, grad_bias = means.T @ two, two.sum(0)
-            by_word = np.zeros_like(vectors)
-            np.add.at(by_word, at, np.repeat((two @ soft.T) / lengths[:, None], lengths, axis=0))
-            by_feature = (by_word / sizes[:, None])[owner]
+            # Gradient of each document's log loss by its passages' logit difference.
+            push = np.where(label[doc_of] == 1, -toxic * (clean / np.maximum(1 - clean, 1e-6))[doc_of], toxic) / len(group)
+            two = np.stack([-push, push], 1).astype(np.float32)
+            by_word = _sums(at, np.repeat((two @ soft.T) / lengths[:, None], lengths, axis=0), len(words))
             used, back = np.unique(flat, return_inverse=True)
-            grad = np.stack([np.bincount(back, by_feature[:, k], len(used)) for k in range(DIMENSIONS)], 1).astype(np.float32)
+            grad = _sums(back, np.repeat(by_word / sizes[:, None], sizes, axis=0), len(used))
             seen_emb[used] += (grad**2).mean(1)
-            emb[used] -= rate * grad / np.sqrt(seen_emb[used])[:, None]
-            seen_soft += grad_soft**2
-            soft -= 0.1 * rate * grad_soft / np.sqrt(seen_soft)
-            seen_bias += grad_bias**2
-            bias -= 0.1 * rate * grad_bias / np.sqrt(seen_bias)
+            emb[used] -= step * grad / np.sqrt(seen_emb[used])[:, None]
+            for weights, seen, change in ((soft, seen_soft, means.T @ two), (bias, seen_bias, two.sum(0))):
+                seen += change**2
+                weights -= 0.1 * step * change / np.sqrt(seen)
     return (emb @ (soft[:, 1] - soft[:, 0])).astype(np.float64), float(bias[1] - bias[0])
 
 
