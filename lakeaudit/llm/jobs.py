@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeaudit.llm import mixing, personal, pieces, secrets, toxicity
+from lakeaudit.llm import mixing, personal, pieces, quality, repeats, secrets, toxicity
 from lakeaudit.llm import near_documents as documents
 from lakeaudit.llm import near_vectors as vectors
 
@@ -50,3 +50,8 @@ def near_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words taken from every document by a mix that weighs the sources 1, 2, 3 in turn."""
     return mixing.mix_documents(read(spark, folder, "documents"), F.array("source"))
+
+
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without passages that occur elsewhere too."""
+    return repeats.remove_repeats(read(spark, folder, "documents"))
