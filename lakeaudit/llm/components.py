@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,30 +29,30 @@ class Groups:
             self.parent[max(x, y)] = min(x, y)
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One edge per member of the groups that a partition's edges form."""
-    groups = Groups()
-    for batch in batches:
-        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            groups.link(a, b)
-    members = list(groups.parent)
-    roots = [groups.find(x) for x in members]
-    for start in range(0, len(members), 50_000):
-        part = slice(start, start + 50_000)
-        yield pa.RecordBatch.from_pydict({"a": pa.array(members[part], pa.int64()), "b": pa.array(roots[part], pa.int64())})
+def hang(edges: DataFrame) -> DataFrame:
+    """Fewer edges that connect the same ids, where each id has a bounded number of them.
+
+    Each id of the first column keeps the edge to its smallest neighbour; its other
+    neighbours hang on that one too.  Ids of one group have much the same neighbours, so
+    most of those edges are equal and fall together.
+    """
+    a, b = (F.col(c) for c in edges.columns[:2])
+    near = edges.groupBy(a.alias("a")).agg(F.collect_set(b).alias("near"))
+    pairs = F.transform(F.array_union("near", F.array("a")), lambda n: F.struct(n.alias("a"), F.array_min("near").alias("b")))
+    return near.select(F.inline(pairs)).where("a <> b").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The component of every id that has an edge: columns ``id`` and ``component``.
 
-    ``edges`` has two bigint columns; a component is named by its smallest id.  Edges are
-    first contracted within each partition.  Then each id in turn links its larger, and
-    its smaller, neighbours to its smallest one, until every component is a star.  That
-    takes a logarithmic number of rounds, and no task ever holds a whole component.
+    ``edges`` has two bigint columns; a component is named by its smallest id.  Each
+    id in turn links its larger, and its smaller, neighbours to its smallest one, until
+    every component is a star.  That takes a logarithmic number of rounds, and no task
+    ever holds a whole component.
     """
     a, b = (F.col(c) for c in edges.columns[:2])
     edges = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a <> b")
-    now = Stored(edges.mapInArrow(_contract, "a bigint, b bigint").where("a <> b"))
+    now = Stored(edges.distinct())
     mark = None
     while True:
         ways = now.df.union(now.df.select(F.col("b").alias("a"), F.col("a").alias("b")))

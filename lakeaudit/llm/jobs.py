@@ -55,3 +55,9 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without passages that occur elsewhere too."""
     return repeats.remove_repeats(read(spark, folder, "documents"))
+
+
+def grade_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected quality grade of every document, learnt from the labelled ones."""
+    docs = read(spark, folder, "documents")
+    return quality.grade_documents(docs, quality.learn(docs, read(spark, folder, "labels")))

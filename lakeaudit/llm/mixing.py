@@ -186,3 +186,16 @@ def mix_documents(docs: DataFrame, sources: Column, weights: Sequence[float] = W
     plan = plan_mix(sized, weights, repeats, seed)
     mixed = sized.join(F.broadcast(plan), "members")
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * uses(seed)).alias("taken"))
+
+
+def take_documents(docs: DataFrame, source: str = "source", weights: Sequence[float] = WEIGHTS, repeats: int = REPEATS, seed: int = 1) -> DataFrame:
+    """The documents as the mix takes them: repeated rows for repeated use, none for no use.
+
+    ``source`` names the column with the one source of each row.  The columns stay as they
+    are.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    sized = docs.select(row, "doc_id", membership(F.array(F.col(source).cast("string"))).alias("members"), word_count(F.col("text")).alias("size"))
+    plan = plan_mix(store(sized.drop("row")), weights, repeats, seed)
+    taken = sized.join(F.broadcast(plan), "members").withColumn("uses", uses(seed).cast("int"))
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("uses")))).select("row.*")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from lakeaudit.llm.batches import map_texts
-from lakeaudit.llm.components import Groups, connected_components
+from lakeaudit.llm.components import Groups, connected_components, hang
 from lakeaudit.llm.remembered import Remembered
 from lakeaudit.llm.storage import store
 
@@ -188,7 +188,7 @@ def near_documents(docs: DataFrame) -> DataFrame:
     banded = sound.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
     shared = banded.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     edges = banded.join(shared.select("key", "low"), "key").where("id <> low").select("id", "low")
-    candidates = connected_components(edges)
+    candidates = connected_components(hang(edges))
 
     members = store(alike.join(candidates, "id").select("id", "component"))
     sizes = members.groupBy("component").count().where("count > 1")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeaudit.llm.components import Groups, connected_components
+from lakeaudit.llm.components import Groups, connected_components, hang
 from lakeaudit.llm.storage import store
 
 COSINE = 0.9
@@ -135,7 +135,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = COSINE, seed: int = 3) -
         placed.select(unit, *columns).groupBy("unit").applyInArrow(lambda t: _links(t, cosine), "id bigint, links bigint, low bigint")
     )
     counted = found.groupBy("id").agg(F.sum("links").alias("links"))
-    named = connected_components(found.select("id", "low"))
+    named = connected_components(hang(found.select("id", "low")))
     alike = valid.join(signed.select("id", "vector", "copies"), "vector").select("vec_id", "id", "copies")
     rows = alike.join(counted, "id", "left").join(named, "id", "left").groupBy("vec_id").agg(
         F.max(F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"), F.min(F.coalesce("component", "id")).alias("component")

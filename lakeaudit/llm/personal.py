@@ -13,6 +13,8 @@ import re
 from collections import defaultdict
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lakeaudit.llm.batches import map_texts
 from lakeaudit.llm.labelled import sample_texts
@@ -237,3 +239,18 @@ def mask(text: str, field: SpanField) -> str:
             out += [text[end:start], f"<{kind}>"]
         end = max(end, stop)
     return "".join(out) + text[end:]
+
+
+def mask_documents(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """The same rows and columns with personal data masked in ``text``.
+
+    ``n_chars``, where there is one, counts the new text.  Null texts stay null.
+    """
+    field = learn(docs, sample_rows)
+
+    @F.pandas_udf(StringType())
+    def masked(texts):
+        return texts.map(lambda t: t if t is None else mask(t, field))
+
+    out = docs.withColumn("text", masked("text"))
+    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
