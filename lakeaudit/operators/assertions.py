@@ -57,6 +57,10 @@ class DataTest:
     def column_names(self) -> str:
         return ",".join(self.columns)
 
+    def models(self) -> set[str]:
+        """The models whose tables the test reads."""
+        return {self.model}
+
     def outcome(self, staged: Staged, models: Mapping[str, Model]) -> DataFrame:
         """One row: failures (bigint) and bad_rows (rows whose read columns failed a cast)."""
         raise NotImplementedError
@@ -155,6 +159,9 @@ class Relationship(DataTest):
     to_column: str
     test_type: str = "relationships"
 
+    def models(self) -> set[str]:
+        return {self.model, self.to_model}
+
     @property
     def columns(self):
         return (self.column,)

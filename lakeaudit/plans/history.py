@@ -55,7 +55,7 @@ class RunIdReused(ValueError):
 
 
 # Run ids name partition folders, so they are limited to path-safe characters.
-RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9._:-]*")
+RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
 
 def _utc(t: dt.datetime) -> dt.datetime:

@@ -14,12 +14,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeaudit import presets
-from lakeaudit.operators.assertions import stage_all_lenient, test_outcomes
 from lakeaudit.plans.history import AuditStore
 from lakeaudit.plans.profile_run import Clock, profile_run, utc_now
-from lakeaudit.plans.staging_build import staging_build
+from lakeaudit.plans.staging_build import read_outcomes, staging_build
+from lakeaudit.sources.files import exists
 from lakeaudit.sources.load import full_refresh_load, read_raw
 
+LOADS = "_runs"
 STAGES = ("ingest", "profile", "build", "test")
 
 
@@ -34,41 +35,47 @@ def nightly_refresh(
 ) -> DataFrame:
     """stage, status ('succeeded', 'failed' or 'skipped'), findings per stage.
 
-    ``work_root`` holds ``raw/`` (published loads), ``audit/`` (profiling
-    history), ``staging/`` (built models) and ``tests/`` (test outcomes).
+    ``work_root`` holds ``raw/`` (published loads), ``audit/`` (profiling history) and
+    ``staging/`` (built models, their tests' outcomes and error messages), and ``errors/``:
+    the message of each stage that could not run.  A ``run_id`` that was used before is
+    refused before anything is written.
     """
     registry = registry or presets.source_registry()
     root = work_root.rstrip("/")
     run_id = run_id or uuid.uuid4().hex
+    models, tests = presets.staging_models(), presets.staging_tests()
+    if exists(spark, f"{root}/raw/{LOADS}/run_id={run_id}"):
+        raise FileExistsError(f"run_id {run_id} was used before")
+    spark.createDataFrame([(loaded_at,)], "loaded_at timestamp").write.parquet(f"{root}/raw/{LOADS}/run_id={run_id}")
     results: list[tuple[str, str, int | None]] = []
+    errors: list[tuple[str, str]] = []
+
+    def finish() -> DataFrame:
+        if errors:
+            spark.createDataFrame(errors, "stage string, message string").write.parquet(f"{root}/errors/run_id={run_id}")
+        return spark.createDataFrame(results, "stage string, status string, findings bigint")
 
     try:
         full_refresh_load(spark, source_root, f"{root}/raw", registry, loaded_at)
         results.append(("ingest", "succeeded", 0))
-    except Exception:
+    except Exception as error:
+        errors.append(("ingest", str(error)))
         results.append(("ingest", "failed", None))
         results += [(s, "skipped", None) for s in STAGES[1:]]
-        return spark.createDataFrame(results, "stage string, status string, findings bigint")
-
+        return finish()
     raw = read_raw(spark, f"{root}/raw")
+
     try:
         summary = profile_run(raw, AuditStore(spark, f"{root}/audit"), run_id, clock).first()
         results.append(("profile", "succeeded", int(summary.failed_check_count)))
-    except Exception:
+    except Exception as error:
+        errors.append(("profile", str(error)))
         results.append(("profile", "failed", None))
 
-    models = presets.staging_models()
-    built = staging_build(raw, models, f"{root}/staging", build_id=run_id)
-    errors = built.where("status = 'error'").count()
-    results.append(("build", "succeeded" if errors == 0 else "failed", errors))
+    built = staging_build(raw, models, f"{root}/staging", build_id=run_id, tests=tests)
+    broken = built.where("status = 'error'").count()
+    results.append(("build", "succeeded" if broken == 0 else "failed", broken))
 
-    try:
-        outcomes = test_outcomes(stage_all_lenient(raw, models), models, presets.staging_tests())
-        outcomes.write.parquet(f"{root}/tests/run_id={run_id}")
-        recorded = spark.read.parquet(f"{root}/tests/run_id={run_id}")
-        not_passing = recorded.where("status <> 'pass'").count()
-        results.append(("test", "succeeded" if not_passing == 0 else "failed", not_passing))
-    except Exception:
-        # The tests could not run at all, e.g. a tested column is missing.
-        results.append(("test", "failed", None))
-    return spark.createDataFrame(results, "stage string, status string, findings bigint")
+    not_passing = read_outcomes(spark, f"{root}/staging", run_id).where("status <> 'pass'").count()
+    results.append(("test", "succeeded" if not_passing == 0 else "failed", not_passing))
+    return finish()

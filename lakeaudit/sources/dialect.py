@@ -1,16 +1,13 @@
-"""Detecting the dialect of a CSV file that does not declare it.
+"""Detecting the dialect of CSV files that do not declare it.
 
-Only a bounded prefix of each file (the first lines) reaches the driver; the
-delimiter, quote character and header are decided from it, and the whole file
-is then parsed by Spark with those options.
+The evidence is counted over all lines of a file, in parallel, so it does not matter
+where a quote or delimiter first occurs.  Only the first line and one row of counts per
+file reach the driver.
 """
 
 from __future__ import annotations
 
-import csv
-import io
 import re
-from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,103 +15,70 @@ from pyspark.sql import functions as F
 
 from lakeaudit.sources.csv import csv_raw_scan
 
-SAMPLE_LINES = 64
 DELIMITERS = (",", ";", "\t", "|")
 QUOTES = ('"', "'")
-IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_ .-]*$")
+NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_ .-]*")
 
 
 @dataclass(frozen=True)
 class Dialect:
-    delimiter: str
-    quote: str
-    header: bool
-
-
-def sample_text(spark: SparkSession, path: str, lines: int = SAMPLE_LINES) -> str:
-    rows = spark.read.text(path).limit(lines).collect()
-    return "\n".join(r.value for r in rows)
-
-
-def _records(text: str, delimiter: str, quote: str) -> list[list[str]]:
-    reader = csv.reader(io.StringIO(text), delimiter=delimiter, quotechar=quote)
-    records = []
-    try:
-        for rec in reader:
-            records.append(rec)
-    except csv.Error:
-        pass
-    # The last record may be cut by the sample boundary.
-    return records[:-1] if len(records) > 1 else records
-
-
-def _quote_for(text: str) -> str:
-    """The quote character that most often opens a field (after a delimiter or
-    at a line start); double quotes when none does."""
-    best, best_hits = '"', 0
-    for q in QUOTES:
-        hits = sum(text.count(d + q) for d in DELIMITERS) + sum(
-            1 for line in text.split("\n") if line.startswith(q)
-        )
-        if hits > best_hits:
-            best, best_hits = q, hits
-    return best
-
-
-def detect(text: str) -> Dialect:
-    """Pick the quote character, the delimiter giving the most consistent field
-    count above one, and whether the first record is a header."""
-    quote = _quote_for(text)
-    best, best_score = ",", (-1.0, 0)
-    for d in DELIMITERS:
-        recs = _records(text, d, quote)
-        if not recs:
-            continue
-        widths = Counter(len(r) for r in recs)
-        width, hits = widths.most_common(1)[0]
-        if width < 2:
-            continue
-        score = (hits / len(recs), width)
-        if score > best_score:
-            best, best_score = d, score
-    recs = _records(text, best, quote)
-    return Dialect(best, quote, _has_header(recs))
+    delimiter: str = ","
+    quote: str = '"'
+    header: bool = True
+
+
+def detect(spark: SparkSession, path: str) -> Dialect:
+    """The dialect of one file, or of a folder of files written alike.
+
+    The quote is the character that most often stands around whole fields: after a
+    delimiter or line start, and before a delimiter or line end.  The delimiter is the one
+    most frequent in the first line outside such fields; ties go to the one that meets
+    more quotes.  The first line is a header if its fields are distinct names and no
+    other line of a file repeats it.  An empty file has the default dialect.
+    """
+    lines = spark.read.text(path)
+    first = lines.first()
+    if first is None:
+        return Dialect()
+    first = first.value
+    around = {
+        (d, q): (f"(?:^|{re.escape(d)}){q}(?!{q}(?!{q}))", f"(?<!{q}){q}(?:{re.escape(d)}|$)") for d in DELIMITERS for q in QUOTES
+    }
+    sums = [
+        F.sum(F.regexp_count("value", F.lit(pattern))).alias(f"n{i}")
+        for i, pattern in enumerate(p for pair in around.values() for p in pair)
+    ]
+    found = lines.groupBy(F.col("_metadata.file_path")).agg(F.count_if(F.col("value") == first).alias("repeats"), *sums)
+    counts = found.agg(F.max("repeats"), *[F.sum(f"n{i}") for i in range(len(sums))]).first()
+    quoted = {pair: min(counts[1 + 2 * i], counts[2 + 2 * i]) for i, pair in enumerate(around)}
 
+    def separators(d: str, q: str) -> int:
+        return re.sub(f"{q}[^{q}]*{q}", "", first).count(d)
 
-def _has_header(recs: list[list[str]]) -> bool:
-    if len(recs) < 2:
-        return bool(recs) and all(IDENTIFIER.match(v or "") for v in recs[0])
-    first, rest = recs[0], recs[1:]
-    if not all(v and IDENTIFIER.match(v) for v in first) or len(set(first)) != len(first):
-        return False
-    # A header name does not recur as a value in its own column.
-    for i, name in enumerate(first):
-        if any(len(r) > i and r[i] == name for r in rest):
-            return False
-    return True
+    quote = max(QUOTES, key=lambda q: max(quoted[d, q] for d in DELIMITERS if separators(d, q) or d == ","))
+    delimiter = max(DELIMITERS, key=lambda d: (separators(d, quote), quoted[d, quote]))
+    fields = [f.strip(quote) for f in first.split(delimiter)]
+    header = all(NAME.fullmatch(f) for f in fields) and len(set(fields)) == len(fields) and counts[0] == 1
+    return Dialect(delimiter, quote, header)
 
 
 def detect_and_load(spark: SparkSession, source_root: str, registry: dict[str, str]) -> DataFrame:
-    """table_name, delimiter, quote, header, column_count, rows for each
-    registered file, loaded with its detected dialect."""
-    rows = []
+    """table_name, delimiter, quote, header, column_count and rows of each registered
+    file, read whole with its detected dialect."""
+    out = None
     for rel, table in registry.items():
         path = source_root.rstrip("/") + "/" + rel
-        d = detect(sample_text(spark, path))
-        df = csv_raw_scan(spark, path, sep=d.delimiter, header=d.header, quote=d.quote)
-        rows.append((table, d.delimiter, d.quote, d.header, len(df.columns), df))
-    frames = [
-        df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
-            F.lit(t).alias("table_name"),
-            F.lit(sep).alias("delimiter"),
-            F.lit(q).alias("quote"),
-            F.lit(h).alias("header"),
-            F.lit(n).alias("column_count"),
+        found = detect(spark, path)
+        df = csv_raw_scan(spark, path, found.delimiter, found.header, found.quote)
+        # Every column is parsed, so that a wrong dialect fails instead of miscounting.
+        parsed = df.select(F.hash(*[F.col(f"`{c}`") for c in df.columns]).alias("row"))
+        counted = parsed.agg(F.count("row").alias("rows")).select(
+            F.lit(table).alias("table_name"),
+            F.lit(found.delimiter).alias("delimiter"),
+            F.lit(found.quote).alias("quote"),
+            F.lit(found.header).alias("header"),
+            F.lit(len(df.columns)).alias("column_count"),
             "rows",
         )
-        for t, sep, q, h, n, df in rows
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+        out = counted if out is None else out.unionByName(counted)
     return out

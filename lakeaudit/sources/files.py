@@ -42,6 +42,12 @@ def list_files(spark: SparkSession, root: str) -> list[tuple[str, int]]:
     return out
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly in a folder; none if it does not exist."""
+    fs, jpath = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()] if fs.exists(jpath) else []
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created in the same run."""
     fs, jpath = _fs(spark, path)

@@ -12,15 +12,19 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakeaudit.operators.common import LINEAGE_COLUMNS, union_all
 from lakeaudit.sources.csv import add_lineage, csv_raw_scan
+from lakeaudit.sources.dialect import Dialect, detect
 from lakeaudit.sources.files import delete_own, exists, is_file
 
 COMMITS = "_loads"
 MANIFESTS = "_manifests"
+CONCURRENT_LOADS = 4
 COMMIT_SCHEMA = (
     "load_id string, loaded_at timestamp, committed_at timestamp, "
     "tables array<struct<table_name: string, rows: bigint>>"
@@ -31,13 +35,16 @@ def _join(root: str, rel: str) -> str:
     return root.rstrip("/") + "/" + rel
 
 
-def source_paths(spark: SparkSession, source_root: str, registry: Mapping[str, str]) -> dict[str, str]:
-    """Resolve the registry (relative path to table name); fail naming every
-    missing source.  A registered path may be a file or a folder of CSV files."""
-    paths = {rel: _join(source_root, rel) for rel in registry}
-    missing = [p for p in paths.values() if not exists(spark, p)]
-    if missing:
-        raise FileNotFoundError("missing source files:\n" + "\n".join(f"- {p}" for p in missing))
+def locate(spark: SparkSession, source_root: str, registry: Mapping[str, str]) -> dict[str, str]:
+    """The full path of each table's source, a CSV file or a folder of them.
+
+    Nothing may be missing: a load replaces all tables, so it must not begin without one.
+    """
+    paths = {table: _join(source_root, rel) for rel, table in registry.items()}
+    absent = {table: path for table, path in paths.items() if not exists(spark, path)}
+    if absent:
+        listed = "; ".join(f"{path} (table {table})" for table, path in absent.items())
+        raise FileNotFoundError(f"{len(absent)} of {len(paths)} registered sources do not exist: {listed}")
     return paths
 
 
@@ -49,49 +56,84 @@ def full_refresh_load(
     loaded_at: dt.datetime,
     load_id: str | None = None,
     record_manifest: bool = False,
+    dialects: Mapping[str, Dialect] | None = None,
+    detect_dialects: bool = False,
 ) -> DataFrame:
     """Load every registered CSV unchanged as text with lineage; one row per
     table with its row count, in registry order.
 
-    With ``record_manifest`` the SHA-256 of every loaded file is stored with
-    the load (before its commit record), so later loads can be compared file
-    by file; this reads the sources once more.
+    ``dialects`` gives the dialect of a table's source where it is not comma and double
+    quotes; with ``detect_dialects`` those of the others are found from the files.  A
+    ``load_id`` that was used before is refused.  With ``record_manifest`` the SHA-256 of
+    every loaded file is stored with the load (before its commit record), so later loads
+    can be compared file by file; this reads the sources once more.
     """
-    paths = source_paths(spark, source_root, registry)
+    paths = locate(spark, source_root, registry)
     load_id = load_id or uuid.uuid4().hex
     if loaded_at.tzinfo is None:
         loaded_at = loaded_at.replace(tzinfo=dt.timezone.utc)
-    written: list[str] = []
-    counts: list[tuple[str, int]] = []
+    targets = {table: _join(raw_root, f"{table}/load_id={load_id}") for table in paths}
+    manifest = _join(raw_root, f"{MANIFESTS}/load_id={load_id}")
+    used = [t for t in (*targets.values(), manifest) if exists(spark, t)]
+    if used:
+        raise FileExistsError(f"load_id {load_id} was used before: {used[0]} exists")
+
+    def load(rel: str, table: str) -> tuple[str, int]:
+        path = paths[table]
+        dialect = (dialects or {}).get(table) or (detect(spark, path) if detect_dialects else Dialect())
+        raw = csv_raw_scan(spark, path, dialect.delimiter, dialect.header, dialect.quote)
+        if is_file(spark, path):
+            raw = add_lineage(raw, loaded_at, source_file=rel)
+        else:
+            raw = add_lineage(raw, loaded_at, source_root=source_root)
+        observed = Observation(f"rows_{table}_{load_id}")
+        raw.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(targets[table])
+        return table, int(observed.get["rows"])
+
     try:
-        for rel, table in registry.items():
-            path = paths[rel]
-            raw = csv_raw_scan(spark, path)
-            if is_file(spark, path):
-                raw = add_lineage(raw, loaded_at, source_file=rel)
-            else:
-                raw = add_lineage(raw, loaded_at, source_root=source_root)
-            target = _join(raw_root, f"{table}/load_id={load_id}")
-            written.append(target)
-            observed = Observation(f"rows_{table}_{load_id}")
-            raw.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
-            counts.append((table, int(observed.get["rows"])))
+        with ThreadPoolExecutor(CONCURRENT_LOADS) as pool:
+            counts = list(pool.map(lambda entry: load(*entry), registry.items()))
         if record_manifest:
-            target = _join(raw_root, f"{MANIFESTS}/load_id={load_id}")
-            written.append(target)
-            loaded_files(spark, source_root, registry).write.mode("errorifexists").parquet(target)
+            loaded_files(spark, source_root, registry).write.mode("errorifexists").parquet(manifest)
     except Exception:
-        for target in written:
+        # None of these existed before this call.
+        for target in (*targets.values(), manifest):
             delete_own(spark, target)
         raise
     commit = spark.createDataFrame(
-        [(load_id, loaded_at, dt.datetime.now(dt.timezone.utc), [(t, n) for t, n in counts])],
+        [(load_id, loaded_at, dt.datetime.now(dt.timezone.utc), counts)],
         COMMIT_SCHEMA,
     )
     commit.coalesce(1).write.mode("append").parquet(_join(raw_root, COMMITS))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+def refresh_report(
+    spark: SparkSession, source_root: str, raw_root: str, registry: Mapping[str, str], loaded_at: dt.datetime
+) -> DataFrame:
+    """Load sources of undeclared dialects and measure what arrived.
+
+    table_name, delimiter, column_count (without lineage), rows, and characters: the code
+    points of all values, which shows a value that was cut, merged or left in quotes.
+    """
+    dialects = {table: detect(spark, path) for table, path in locate(spark, source_root, registry).items()}
+    full_refresh_load(spark, source_root, raw_root, registry, loaded_at, dialects=dialects)
+    frames = []
+    for table, df in read_raw(spark, raw_root).items():
+        columns = [c for c in df.columns if c not in LINEAGE_COLUMNS]
+        lengths = sum((F.coalesce(F.length(F.col(f"`{c}`")), F.lit(0)) for c in columns), F.lit(0).cast("bigint"))
+        frames.append(
+            df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(lengths), F.lit(0)).alias("characters")).select(
+                F.lit(table).alias("table_name"),
+                F.lit(dialects[table].delimiter).alias("delimiter"),
+                F.lit(len(columns)).alias("column_count"),
+                "rows",
+                "characters",
+            )
+        )
+    return union_all(frames)
+
+
 def latest_load(spark: SparkSession, raw_root: str):
     """The newest committed load record, or None before the first load."""
     path = _join(raw_root, COMMITS)

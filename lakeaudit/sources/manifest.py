@@ -24,13 +24,15 @@ def _hasher(chunk_size: int):
 
     def hash_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import hashlib
+        from urllib.parse import quote
 
         import pandas as pd
         import pyarrow.fs as pafs
 
         def sha256(uri: str) -> str:
-            target = uri.replace("file:", "file://", 1) if uri.startswith("file:/") and not uri.startswith("file://") else uri
-            fs, path = pafs.FileSystem.from_uri(target)
+            scheme, _, rest = uri.partition(":")
+            path = "//" + rest.lstrip("/") if scheme != "file" else "///" + rest.lstrip("/")
+            fs, path = pafs.FileSystem.from_uri({"s3a": "s3", "s3n": "s3"}.get(scheme, scheme) + ":" + quote(path))
             digest = hashlib.sha256()
             with fs.open_input_stream(path) as stream:
                 while True:

@@ -1,10 +1,10 @@
 """Incremental state as per-micro-batch partial aggregates.
 
-Each micro-batch writes its partial aggregate to ``<state>/batch_id=<id>``,
-replacing any earlier attempt of the same batch, so a batch replayed after a
-restart is counted once; the checkpoint makes every input file belong to one
-batch.  The current value merges all partials, whose size grows with batches
-and keys, not with raw rows.
+Each micro-batch writes its partial aggregate to ``<state>/batch_id=<id>``, replacing any
+earlier attempt of the same batch, so a batch replayed after a restart is counted once;
+the checkpoint makes every input file belong to one batch.  Every few batches, all
+partials so far are merged into ``<state>/_merged/upto=<id>``.  Readers merge the newest
+complete one with the partials after it, so a read never touches more than those few.
 """
 
 from __future__ import annotations
@@ -14,24 +14,60 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeaudit.sources.files import delete_own, exists, list_folders
+from lakeaudit.streaming.sources import check_arrived
+
+MERGE_EVERY = 20
+
 
 def run_partials(
     stream: DataFrame,
     partial: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
     state: str,
     checkpoint: str,
     available_now: bool = True,
+    merge_every: int = MERGE_EVERY,
+    folder: str | None = None,
 ) -> StreamingQuery:
+    """Keep the state current.  ``merge`` turns several partials into one of the same
+    columns.  With ``folder``, where the files arrive, malformed files fail the batch."""
     root = state.rstrip("/")
+    written: list[int] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        partial(batch).write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        if folder:
+            check_arrived(batch, folder)
+        new = partial(batch)
+        new.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        written.append(batch_id)
+        if batch_id % merge_every == merge_every - 1:
+            spark = batch.sparkSession
+            before = _merged(spark, root, batch_id)
+            parts = read_partials(spark, root, new.schema, before=batch_id + 1, merged=before)
+            merge(parts).write.mode("overwrite").parquet(f"{root}/_merged/upto={batch_id}")
+            # This batch may be replayed and merged again, which needs the partials since
+            # the merge before.  Older ones that this run wrote have served.
+            for old in [b for b in written if b <= before]:
+                delete_own(spark, f"{root}/batch_id={old}")
+                written.remove(old)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_partials(spark: SparkSession, state: str, schema: str) -> DataFrame:
-    """Every committed partial, with its batch id."""
-    return spark.read.schema(schema + ", batch_id bigint").parquet(state)
+def _merged(spark: SparkSession, root: str, before: int) -> int:
+    """The newest complete merge that ends before a batch, or -1."""
+    found = [int(f.removeprefix("upto=")) for f in list_folders(spark, f"{root}/_merged")]
+    return max((n for n in found if n < before and exists(spark, f"{root}/_merged/upto={n}/_SUCCESS")), default=-1)
+
+
+def read_partials(spark: SparkSession, state: str, schema, before: int = 1 << 62, merged: int | None = None) -> DataFrame:
+    """The partials that together hold every batch below ``before`` once."""
+    root = state.rstrip("/")
+    merged = _merged(spark, root, before) if merged is None else merged
+    batches = [int(f.removeprefix("batch_id=")) for f in list_folders(spark, root) if f.startswith("batch_id=")]
+    paths = [f"{root}/batch_id={b}" for b in sorted(batches) if merged < b < before]
+    paths += [f"{root}/_merged/upto={merged}"] if merged >= 0 else []
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -62,19 +62,22 @@ def profile_partial(columns: list[str], lg_k: int = SKETCH_LG_K):
     return partial
 
 
-def current_profile(spark: SparkSession, state: str, table: str, columns: list[str]) -> DataFrame:
-    """The column profile of every row streamed so far, one row per column."""
-    parts = read_partials(spark, state, PROFILE_PARTIAL)
-    merged = parts.groupBy("column_name", "ordinal").agg(
-        F.sum("row_count").alias("row_count"),
-        F.sum("null_count").alias("null_count"),
-        F.sum("empty_count").alias("empty_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("approximate_distinct_count"),
+def merge_profiles(parts: DataFrame) -> DataFrame:
+    """Several partials of the column profile as one."""
+    return parts.groupBy("column_name", "ordinal").agg(
+        *[F.sum(c).alias(c) for c in ("row_count", "null_count", "empty_count")],
+        F.hll_union_agg("sketch", True).alias("sketch"),
         F.min("minimum_value").alias("minimum_value"),
         F.max("maximum_value").alias("maximum_value"),
         F.min("minimum_length").alias("minimum_length"),
         F.max("maximum_length").alias("maximum_length"),
     )
+
+
+def current_profile(spark: SparkSession, state: str, table: str, columns: list[str]) -> DataFrame:
+    """The column profile of every row streamed so far, one row per column."""
+    parts = read_partials(spark, state, PROFILE_PARTIAL)
+    merged = merge_profiles(parts).withColumn("approximate_distinct_count", F.hll_sketch_estimate("sketch"))
     return merged.select(
         F.lit(table).alias("table_name"),
         "column_name",
@@ -128,6 +131,11 @@ def quality_partial(populated: KeyPopulated, unique: KeyUnique, non_negative: No
     return partial
 
 
+def merge_quality(parts: DataFrame) -> DataFrame:
+    """Several partials of the quality counters as one."""
+    return parts.groupBy("part", "k0", "k1").agg(F.sum("n").alias("n"), F.sum("affected").alias("affected"))
+
+
 def current_quality(
     spark: SparkSession,
     state: str,
