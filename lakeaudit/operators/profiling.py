@@ -111,7 +111,7 @@ def _batches(items: list, size: int) -> Iterable[list]:
         yield items[i : i + size]
 
 
-def _wide_column_profile(table: str, df: DataFrame, columns: list[str], lg_k: int) -> DataFrame:
+def _wide_column_profile(table: str, df: DataFrame, columns: list[str], lg_k: int | None) -> DataFrame:
     """One global aggregate over ``columns``, reshaped to one row per column.
 
     The expressions go to Spark as text in one call per step; the aggregate
@@ -124,7 +124,7 @@ def _wide_column_profile(table: str, df: DataFrame, columns: list[str], lg_k: in
         aggregates += [
             f"count_if({c} IS NULL) AS n{i}",
             f"count_if({is_empty_sql(c)}) AS e{i}",
-            f"{distinct_estimate_sql(c, lg_k)} AS d{i}",
+            f"{distinct_estimate_sql(c, lg_k) if lg_k else 'max(CAST(NULL AS bigint))'} AS d{i}",
             f"min({c}) AS lo{i}",
             f"max({c}) AS hi{i}",
             f"min(length({c})) AS ml{i}",
@@ -150,10 +150,11 @@ def _wide_column_profile(table: str, df: DataFrame, columns: list[str], lg_k: in
     return df.selectExpr(*aggregates).selectExpr(rows_of(structs))
 
 
-def column_profile(tables: Tables, lg_k: int = SKETCH_LG_K) -> DataFrame:
+def column_profile(tables: Tables, lg_k: int | None = SKETCH_LG_K) -> DataFrame:
     """Per source column: rows, NULLs, blanks, estimated distinct count, text
     bounds and lengths.  Bounds compare untrimmed text by code point; lengths
-    count code points.  An empty table still yields one row per column."""
+    count code points.  An empty table still yields one row per column.  Without
+    ``lg_k`` the distinct count is left NULL."""
     frames = []
     for t, df in tables.items():
         cols = source_columns(df)
@@ -225,42 +226,21 @@ def value_counts(tables: Tables, columns: dict[str, list[str]] | None = None) ->
 
 
 def column_profile_exact(tables: Tables) -> DataFrame:
-    """The column profile with an exact distinct count, from one pass over the
-    per-(column, value) counts; empty tables still yield a row per column."""
-    spark = _spark(tables)
+    """The column profile with an exact distinct count.
+
+    Only the distinct values are grouped, which needs no sorting; all else comes from one
+    ungrouped pass per table."""
     ids = _column_ids(tables, None)
     counts = _id_counts(tables, ids)
     if counts is None:
-        return spark.createDataFrame([], COLUMN_PROFILE_SCHEMA)
-    v = F.col("value")
-    stats = counts.groupBy("column_id").agg(
-        F.sum("n").alias("row_count"),
-        F.sum(F.when(v.isNull(), F.col("n"))).alias("null_count"),
-        F.sum(F.when(F.expr(is_empty_sql("value")), F.col("n"))).alias("empty_count"),
-        F.count(v).alias("approximate_distinct_count"),
-        F.min(v).alias("minimum_value"),
-        F.max(v).alias("maximum_value"),
-        F.min(F.length(v)).alias("minimum_length"),
-        F.max(F.length(v)).alias("maximum_length"),
-    )
-    # Row counts of tables whose columns hold no rows come out as zero.
-    joined = _names(spark, ids).join(stats, "column_id", "left")
-    zero = F.lit(0).cast("bigint")
-    return joined.select(
-        "table_name",
-        "column_name",
-        "data_type",
-        F.coalesce(F.col("row_count"), zero).cast("bigint").alias("row_count"),
-        F.coalesce(F.col("null_count"), zero).cast("bigint").alias("null_count"),
-        F.coalesce(F.col("empty_count"), zero).cast("bigint").alias("empty_count"),
-        F.coalesce(F.col("approximate_distinct_count"), zero).cast("bigint").alias(
-            "approximate_distinct_count"
-        ),
-        "minimum_value",
-        "maximum_value",
-        F.col("minimum_length").cast("bigint"),
-        F.col("maximum_length").cast("bigint"),
-    )
+        return _spark(tables).createDataFrame([], COLUMN_PROFILE_SCHEMA)
+    distinct = counts.groupBy("column_id").agg(F.count("value").alias("distinct_values"))
+    distinct = distinct.join(_names(_spark(tables), ids), "column_id").select("table_name", "column_name", "distinct_values")
+    # One row per column on both sides.
+    profile = column_profile(tables, lg_k=None)
+    exact = F.coalesce("distinct_values", F.lit(0)).cast("bigint")
+    joined = profile.join(F.broadcast(distinct), ["table_name", "column_name"], "left")
+    return joined.withColumn("approximate_distinct_count", exact).select(profile.columns)
 
 
 def _top_values(counts: DataFrame, limit: int, max_distinct: int | None) -> DataFrame:
@@ -381,30 +361,24 @@ def type_compatibility(tables: Tables, candidates: list[tuple[str, str, str]]) -
 
 def invalid_value_counts(tables: Tables, candidates: list[tuple[str, str, str]]) -> DataFrame:
     """Each distinct untrimmed populated value that fails its candidate type, with
-    its row count.  Rows are filtered to invalid cells before the shuffle."""
-    frames = []
+    its row count.  One scan per table gives the invalid cells of all its candidates."""
+    by_table: dict[str, list[str]] = {}
     for t, c, target in candidates:
-        if t not in tables or c not in tables[t].columns:
-            continue
-        v = blank_to_null_sql(quote(c))
-        frames.append(
-            tables[t]
-            .where(f"({v}) IS NOT NULL AND ({parse_typed_sql(v, target)}) IS NULL")
-            .selectExpr(
-                f"{text(t)} AS table_name",
-                f"{text(c)} AS column_name",
-                f"{text(target)} AS target_type",
-                f"{quote(c)} AS value",
-            )
-        )
-    if not frames:
+        if t in tables and c in tables[t].columns:
+            v = blank_to_null_sql(quote(c))
+            fields = [("table_name", text(t)), ("column_name", text(c)), ("target_type", text(target)), ("value", quote(c))]
+            invalid = f"({v}) IS NOT NULL AND ({parse_typed_sql(v, target)}) IS NULL"
+            by_table.setdefault(t, []).append(f"if({invalid}, {named_struct(fields)}, NULL)")
+    if not by_table:
         return _spark(tables).createDataFrame(
             [], "table_name string, column_name string, target_type string, value string, value_count bigint"
         )
-    return (
-        union_all(frames)
-        .groupBy("table_name", "column_name", "target_type", "value")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("value_count"))
+    cells = union_all(
+        tables[t].selectExpr(f"array_compact(array({', '.join(found)})) AS cells").selectExpr("inline(cells)")
+        for t, found in by_table.items()
+    )
+    return cells.groupBy("table_name", "column_name", "target_type", "value").agg(
+        F.count(F.lit(1)).cast("bigint").alias("value_count")
     )
 
 
@@ -561,7 +535,7 @@ def _table_pass_batch(
         aggregates += [
             f"count_if({c} IS NULL) AS n{i}",
             f"count_if({is_empty_sql(c)}) AS e{i}",
-            f"{distinct_estimate_sql(c, lg_k)} AS d{i}",
+            f"{distinct_estimate_sql(c, lg_k) if lg_k else 'max(CAST(NULL AS bigint))'} AS d{i}",
             f"min({c}) AS lo{i}",
             f"max({c}) AS hi{i}",
             f"min(length({c})) AS ml{i}",

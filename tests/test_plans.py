@@ -86,3 +86,13 @@ def test_hot_keys_are_combined_before_each_shuffle(spark):
             assert "HashAggregate" in lines[i + 1], lines[i + 1]
     (r,) = checks.rule_counts(t, [rules[0]]).collect()
     assert (r.affected_rows, r.total_rows) == (299, 900)
+
+
+def test_invalid_values_take_one_scan_per_table(spark, data_dir):
+    df = jobs.invalid_value_counts(spark, os.path.join(data_dir, "sf0.001"))
+    assert scans(physical(df)) == len({t for t, _, _ in presets.type_candidates()})
+
+
+def test_exact_profile_sorts_nothing(spark, data_dir):
+    plan = physical(jobs.column_profile_exact(spark, os.path.join(data_dir, "sf0.001")))
+    assert not re.search(r"^\(\d+\) Sort(?!Aggregate)", plan, re.M)
