@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lakeaudit.llm.batches import map_texts
 from lakeaudit.llm.labelled import sample_labelled
+from lakeaudit.llm.remembered import Remembered
 
 BUCKETS = 1 << 17
 DIMENSIONS = 8
@@ -26,7 +27,6 @@ PASSAGE = 5
 SAMPLE_ROWS = 6000
 HELD_OUT_SHARE = 5
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
-REMEMBERED_WORDS = 400_000
 
 
 def subwords(word: str) -> list[int]:
@@ -108,20 +108,14 @@ class Scorer:
     """Scores whole texts with a trained model; words met often are remembered."""
 
     def __init__(self, weights: np.ndarray, bias: float):
-        self._weights, self._bias, self._words = weights.tolist(), bias, {}
+        self._weights, self._bias, self._words = weights.tolist(), bias, Remembered(self._word)
 
     def _word(self, word: str) -> float:
-        found = self._words.get(word)
-        if found is None:
-            buckets = subwords(word)
-            found = sum([self._weights[b] for b in buckets]) / len(buckets)
-            if len(self._words) >= REMEMBERED_WORDS:
-                self._words.clear()
-            self._words[word] = found
-        return found
+        buckets = subwords(word)
+        return sum([self._weights[b] for b in buckets]) / len(buckets)
 
     def score(self, text: str) -> float:
-        values = np.fromiter(map(self._word, split_words(text)), np.float64)
+        values = np.fromiter(map(self._words.__getitem__, split_words(text)), np.float64)
         if not len(values):
             return float(1 / (1 + np.exp(-self._bias)))
         begin = np.arange(0, len(values), PASSAGE)
