@@ -1,30 +1 @@
-"""Column expressions shared by all operators: blanks, strict parsing and text rendering."""
-
-from lakeaudit.functions.parse import (
-    DATE_TEXT,
-    DECIMAL_NUMBER,
-    TIMESTAMP_OR_DATE_TEXT,
-    TIMESTAMP_TEXT,
-    cast_fails,
-    parse_lenient,
-    parse_strict,
-    parse_typed,
-    render_typed,
-)
-from lakeaudit.functions.text import SPACE_CHARACTERS, blank_to_null, is_blank, trim_spaces
-
-__all__ = [
-    "DATE_TEXT",
-    "DECIMAL_NUMBER",
-    "SPACE_CHARACTERS",
-    "TIMESTAMP_OR_DATE_TEXT",
-    "TIMESTAMP_TEXT",
-    "blank_to_null",
-    "cast_fails",
-    "is_blank",
-    "parse_lenient",
-    "parse_strict",
-    "parse_typed",
-    "render_typed",
-    "trim_spaces",
-]
+"""Expressions shared by all operators: blanks, strict parsing and text rendering."""

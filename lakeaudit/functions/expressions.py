@@ -3,9 +3,7 @@
 Wide profiles and fused checks build hundreds of expressions.  Sending each one
 through the Python Column API costs a round trip to the JVM per function call,
 so operators compose these texts instead and hand Spark a whole projection or
-aggregate in one ``selectExpr`` call.  The Column helpers in
-:mod:`lakeaudit.functions.text` and :mod:`lakeaudit.functions.parse` wrap the
-same texts, so every operator uses one definition of each rule.
+aggregate in one ``selectExpr`` call.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""What counts as blank text, as Columns.
+"""What counts as blank text.
 
 Raw values are compared untrimmed everywhere except where a rule asks whether a
 value is *populated*.  There, a value is blank when it is NULL or consists only of
@@ -10,25 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeaudit.functions.expressions import (
-    SPACE_CHARACTERS,
-    blank_to_null_sql,
-    is_blank_sql,
-    quote,
-    trim_sql,
-)
-
-__all__ = ["SPACE_CHARACTERS", "blank_to_null", "is_blank", "trim_spaces"]
-
-
-def trim_spaces(name: str) -> Column:
-    """Column ``name`` without leading and trailing space characters."""
-    return F.expr(trim_sql(quote(name)))
-
-
-def blank_to_null(name: str) -> Column:
-    """The trimmed value of column ``name``, or NULL when nothing is left."""
-    return F.expr(blank_to_null_sql(quote(name)))
+from lakeaudit.functions.expressions import is_blank_sql, quote
 
 
 def is_blank(name: str) -> Column:

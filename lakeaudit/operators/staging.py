@@ -3,7 +3,7 @@
 A model maps one raw table to a typed, renamed projection: no filter, trim,
 deduplication or join, so it has exactly one row per raw row.  Casts are
 strict: NULL stays NULL, and any other value that does not convert makes the
-query fail (see :func:`lakeaudit.functions.parse.parse_strict`).  Raw columns
+query fail (see :func:`lakeaudit.functions.expressions.parse_strict_sql`).  Raw columns
 not listed are dropped; the lineage columns, when present, follow last.
 """
 

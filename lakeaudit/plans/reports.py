@@ -116,15 +116,7 @@ def top_missingness(store: AuditStore, run_id: str, limit: int = 30) -> DataFram
     return profiling.top_missingness(store.read("column_profiles", run_id), limit)
 
 
-def audit_row_counts(store: AuditStore) -> DataFrame:
-    """Rows visible per run and result store."""
-    from lakeaudit.plans.history import visible_row_counts
-
-    return visible_row_counts(store)
-
-
 __all__ = [
-    "audit_row_counts",
     "check_drift",
     "check_findings",
     "previous_run_id",

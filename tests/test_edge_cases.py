@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
+
 from lakeaudit import presets
 from lakeaudit.operators import assertions, checks, profiling
 from lakeaudit.operators.staging import Model, StagedColumn, stage_lenient
@@ -218,34 +220,25 @@ def test_wide_tables_are_profiled_in_batches(spark, monkeypatch):
             assert (r.row_count, r.column_count) == (6, 7)
 
 
-def test_column_helpers_match_the_expression_texts(spark):
-    from lakeaudit import functions as fn
-    from lakeaudit.operators.profiling import distinct_estimate
+def test_parsing_expressions_on_single_values(spark):
+    from lakeaudit.functions import expressions as fn
 
     df = frame(spark, [" 12 ", "x", "", None, "2018-01-01 10:00:00", "-0.005"])
-    got = df.select(
+    got = df.selectExpr(
         "v",
-        fn.trim_spaces("v").alias("trimmed"),
-        fn.blank_to_null("v").alias("populated"),
-        fn.is_blank("v").alias("blank"),
-        fn.parse_typed("v", "DECIMAL(18,2)").alias("money"),
-        fn.parse_lenient("v", "timestamp_ntz").alias("ts"),
-        fn.cast_fails("v", "int").alias("bad_int"),
+        f"{fn.blank_to_null_sql('v')} AS populated",
+        f"{fn.is_blank_sql('v')} AS blank",
+        f"{fn.parse_typed_sql('v', 'DECIMAL(18,2)')} AS money",
+        f"{fn.parse_lenient_sql('v', 'timestamp_ntz')} AS ts",
+        f"{fn.cast_fails_sql('v', 'int')} AS bad_int",
     ).collect()
     by = {r.v: r for r in got}
-    assert (by[" 12 "].trimmed, by[" 12 "].populated, by[" 12 "].bad_int) == ("12", "12", True)
+    assert (by[" 12 "].populated, by[" 12 "].bad_int) == ("12", True)
     assert by[""].blank and by[None].blank and not by["x"].blank
     assert str(by["-0.005"].money) == "-0.01"
     assert by["2018-01-01 10:00:00"].ts is not None and by[" 12 "].ts is None
-    (n,) = df.select(distinct_estimate("v")).first()
-    assert n == 6 - 1  # NULL is not a value
-    with_error = df.where("v = 'x'").select(fn.parse_strict("v", "int", "t.v"))
-    try:
-        with_error.collect()
-        raised = False
-    except Exception as e:
-        raised = "cannot cast t.v to int" in str(e)
-    assert raised
+    with pytest.raises(Exception, match="cannot cast t.v to int"):
+        df.where("v = 'x'").selectExpr(fn.parse_strict_sql("v", "int", "t.v")).collect()
 
 
 def test_failures_split_by_source_file_sum_to_the_rule_counts(spark):
