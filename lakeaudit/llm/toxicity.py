@@ -51,7 +51,7 @@ def _sums(at: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return np.stack([np.bincount(at, v, count) for v in values.T], 1).astype(np.float32)
 
 
-def train(rows: list[tuple[str, int]], epochs: int = 6, rate: float = 0.5, seed: int = 5) -> tuple[np.ndarray, float]:
+def train(rows: list[tuple[str, int]], epochs: int = 4, rate: float = 0.5, seed: int = 5) -> tuple[np.ndarray, float]:
     """Fit embeddings and softmax jointly by AdaGrad; gives each bucket's logit share and the bias.
 
     A document counts as toxic if any of its passages is (noisy or), so its label
