@@ -30,6 +30,7 @@ COMPARED = 128  # registers kept for the likelihood
 BASE, RATE, TOP = 1.001, 20.0, 65535
 DOUBT = 4.5  # standard errors below the threshold that still need the full sets
 BLOCK = 600
+SIEVE_BITS = 1 << 24
 
 _random = np.random.default_rng(11)
 _TIMES = _random.integers(0, 1 << 63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -165,6 +166,19 @@ def _verify(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(out_a, pa.int64()), "b": pa.array(out_b, pa.int64())})
 
 
+def sift(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop most rows whose ``id`` is not wanted, before they are shuffled for a join.
+
+    The wanted ids set bits in a table of 2^18 words, so what is broadcast has a fixed
+    bound; with very many ids it only lets more rows pass.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(SIEVE_BITS))
+    word, bit = F.shiftright(slot, 6).alias("word"), F.expr(f"shiftleft(1L, int(pmod(xxhash64(id), {SIEVE_BITS}) & 63))").alias("bit")
+    bits = wanted.select(word, bit).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    passed = rows.select("*", word, bit).join(F.broadcast(bits), "word").where("bits & bit <> 0")
+    return passed.select(rows.columns)
+
+
 def near_documents(docs: DataFrame) -> DataFrame:
     """Group documents whose sets of 5-word shingles overlap by 75 % or more.
 
@@ -200,11 +214,12 @@ def near_documents(docs: DataFrame) -> DataFrame:
     )
     placed = placed.withColumn("other", F.explode(other))
     pair = F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")
-    placed = placed.select("id", F.xxhash64("component", pair).alias("group"), "blocks")
+    placed = store(placed.select("id", F.xxhash64("component", pair).alias("group"), "blocks"))
     units = max(1, members.count() // BLOCK)
     unit = F.when(F.col("blocks") == 1, F.pmod("group", F.lit(units))).otherwise(F.col("group")).alias("unit")
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
-    grouped = placed.select("id", "group", unit).join(texts, "id").join(sound.select(F.col("doc_id").alias("id"), "sketch"), "id")
+    texts = sift(docs.select(F.col("doc_id").alias("id"), "text"), placed)
+    sketches = sift(sound.select(F.col("doc_id").alias("id"), "sketch"), placed)
+    grouped = placed.select("id", "group", unit).join(texts, "id").join(sketches, "id")
     links = grouped.groupBy("unit").applyInArrow(_verify, "a bigint, b bigint")
     named = connected_components(links)
 
