@@ -7,6 +7,8 @@ acts on it.  They are the entry points a scheduler or notebook calls.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from lakeaudit import presets
 from lakeaudit.operators import assertions, checks, profiling
 from lakeaudit.operators.common import union_all
 from lakeaudit.operators.staging import stage, stage_lenient
+from lakeaudit.plans import marts
+from lakeaudit.plans.history import default_root
 from lakeaudit.sources.tables import read_tables
 
 RAW = presets.RAW_TABLES
@@ -308,3 +312,25 @@ def test_unique_grain(spark: SparkSession, folder: str) -> DataFrame:
     tests = _tests(assertions.UniqueGrain)
     staged = _lenient(spark, folder, [t.model for t in tests])
     return union_all(t.listing(staged, MODELS) for t in tests)
+
+
+def order_mart_build(spark: SparkSession, folder: str) -> DataFrame:
+    """The order mart, written as a table below the session's checkpoint folder."""
+    raw = read_tables(spark, folder, ("shop_orders", "customers", "order_items", "order_payments", "order_reviews"))
+    return marts.order_mart_build(raw, default_root(spark, f"order-mart-{uuid.uuid4().hex}"))
+
+
+def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, punctual dispatch, cancellations, reviews and state rank of every seller."""
+    return marts.seller_scorecard(read_tables(spark, folder, ("shop_orders", "order_items", "order_reviews", "sellers")))
+
+
+def category_sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales per product category with share of the month and change."""
+    tables = ("shop_orders", "order_items", "products", "product_category_name_translation")
+    return marts.category_sales(read_tables(spark, folder, tables))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons who order again, by month of their first order and months since."""
+    return marts.customer_retention(read_tables(spark, folder, ("shop_orders", "customers")))
