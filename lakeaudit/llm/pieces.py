@@ -136,7 +136,7 @@ class PieceEncoder:
         """Whether merging the characters of both pieces again gives these two pieces."""
         pair = [self._text[i] for i in (left, right) if i >= 0]
         found = self._merge("".join(pair)) == pair
-        if len(self._stable) >= 1_000_000:
+        if len(self._stable) >= 250_000:
             self._stable.clear()
         self._stable[left, right] = found
         return found
