@@ -30,7 +30,7 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, label: Column, rows: int
         chosen = chosen | ((F.col("label") == label_value) & (slot < int(share * SLOTS)))
     chosen = known.where(chosen)
     texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
-    return [(r.text, r.label) for r in sorted(texts.toLocalIterator(), key=lambda r: (r.doc_id, r.text))]
+    return [(r.text, r.label) for r in sorted(texts.collect(), key=lambda r: (r.doc_id, r.text))]
 
 
 def sample_texts(docs: DataFrame, rows: int) -> list[str]:
@@ -38,4 +38,4 @@ def sample_texts(docs: DataFrame, rows: int) -> list[str]:
     share = min(1.0, rows / max(1, docs.count()))
     slot = F.pmod(F.xxhash64("doc_id", F.lit("text sample")), F.lit(SLOTS))
     chosen = docs.select("doc_id", "text").where("text is not null").where(slot < int(share * SLOTS))
-    return [r.text for r in sorted(chosen.toLocalIterator(), key=lambda r: (r.doc_id is None, r.doc_id, r.text))]
+    return [r.text for r in sorted(chosen.collect(), key=lambda r: (r.doc_id is None, r.doc_id, r.text))]
