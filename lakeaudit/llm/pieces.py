@@ -13,7 +13,6 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from functools import lru_cache
 from itertools import chain
 from operator import itemgetter
 
@@ -155,11 +154,6 @@ class PieceEncoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
 
-@lru_cache(maxsize=2)
-def _encoder(model: bytes) -> PieceEncoder:
-    return PieceEncoder(model)
-
-
 def read_model(path: str | None = None) -> bytes:
     """The model file's bytes; by default the 32k piece model in the tokenizer folder."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
@@ -181,7 +175,7 @@ def encode_documents(docs: DataFrame, model: bytes, with_ids: bool = False) -> D
     """
 
     def make():
-        encoder = _encoder(model)
+        encoder = PieceEncoder(model)
 
         def encode(texts: list[str]) -> dict:
             found = [encoder.encode_joined(t) for t in texts]

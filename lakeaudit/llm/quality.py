@@ -7,10 +7,11 @@ into grades.  That yields the chance of reaching each grade and the expected gra
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -46,12 +47,6 @@ class GradeModel:
         self.weights, self.whole, self.thresholds = weights, whole, thresholds
         self._words = None
 
-    def __getstate__(self):
-        return self.weights.astype(np.float32), self.whole, self.thresholds
-
-    def __setstate__(self, state):
-        self.__init__(*state)
-
     def place(self, text: str) -> float:
         """Where a text lies on the line; one without words lies at the start."""
         if self._words is None:
@@ -127,7 +122,6 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     return fit(sample_labelled(docs, labels, rating(), sample_rows))
 
 
-@lru_cache(maxsize=2)
 def _loaded(state: tuple) -> GradeModel:
     return GradeModel(*(np.frombuffer(s, t) for s, t in zip(state, ("f4", "f8", "f8"))))
 
@@ -162,8 +156,9 @@ def sound_documents(docs: DataFrame, model: GradeModel, least_chance: float = 0.
     state = _packed(model)
 
     @F.pandas_udf(DoubleType())
-    def chance(texts):
+    def chance(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = _loaded(state)
-        return texts.map(lambda t: float(own.chances(own.place(t or ""))[0]))
+        for texts in batches:
+            yield texts.map(lambda t: float(own.chances(own.place(t or ""))[0])).astype("float64")
 
     return docs.where(chance("text") >= least_chance)

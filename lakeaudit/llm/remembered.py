@@ -1,6 +1,6 @@
 """A bounded memory for values computed again and again from short strings."""
 
-MOST = 100_000
+MOST = 60_000
 LONGEST = 48
 
 

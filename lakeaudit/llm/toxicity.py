@@ -10,7 +10,7 @@ not averaged away.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from array import array
 from zlib import crc32
 
 import numpy as np
@@ -63,9 +63,13 @@ def train(rows: list[tuple[str, int]], epochs: int = 4, rate: float = 0.5, seed:
     if len({y for _, y in docs}) < 2:
         share = sum(y for _, y in docs) / max(1, len(docs))
         return np.zeros(BUCKETS), float(np.log((share + 0.01) / (1.01 - share)))
-    lists = [np.array(subwords(w), np.int32) for w in ids]
-    lengths_of = np.array([len(x) for x in lists])
-    begins_of, features = np.cumsum(lengths_of) - lengths_of, np.concatenate(lists)
+    found, lengths_of = array("i"), np.empty(len(ids), np.int64)
+    for i, word in enumerate(ids):
+        buckets = subwords(word)
+        found.extend(buckets)
+        lengths_of[i] = len(buckets)
+    begins_of, features = np.cumsum(lengths_of) - lengths_of, np.frombuffer(found, np.int32)
+    del ids
     rng = np.random.default_rng(seed)
     emb = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     soft = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
@@ -123,11 +127,6 @@ class Scorer:
         return float(1 / (1 + np.exp(-np.clip(means.max() + self._bias, -50, 50))))
 
 
-@lru_cache(maxsize=2)
-def _scorer(weights: bytes, bias: float) -> Scorer:
-    return Scorer(np.frombuffer(weights, np.float32).astype(np.float64), bias)
-
-
 def score_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Score every whole text between 0 and 1; higher means likelier toxic.
 
@@ -142,7 +141,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPL
     packed = weights.astype(np.float32).tobytes()
 
     def make():
-        scorer = _scorer(packed, bias)
+        scorer = Scorer(np.frombuffer(packed, np.float32).astype(np.float64), bias)
         return lambda texts: {"score": [scorer.score(t) for t in texts]}
 
     scored = map_texts(docs, make, "score double")
