@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeaudit.llm.components import Groups, connected_components, hang
+from lakeaudit.llm.components import connected_components, hang
 from lakeaudit.llm.storage import store
 
 COSINE = 0.9
@@ -57,8 +57,8 @@ def _signed(vectors: DataFrame, bits: int, tables: int, seed: int) -> DataFrame:
 def _links(table: pa.Table, cosine: float) -> pa.Table:
     """Verified links inside the buckets of one unit of work.
 
-    For each vector: the rows it links to that no earlier table already showed, and the
-    smallest id of its group here.
+    For each linked vector: the rows it links to that no earlier table already showed, and
+    the id that stands for its group here.
     """
     order = np.lexsort([table["side"].to_numpy(), *(table[c].to_numpy() for c in ("pair", "bucket", "at", "size"))])
     table = table.take(order)
@@ -67,7 +67,7 @@ def _links(table: pa.Table, cosine: float) -> pa.Table:
     vectors = table["vector"].combine_chunks().flatten().to_numpy()
     buckets = table["buckets"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     begins = np.concatenate([[0], np.cumsum(size)])
-    links, groups = np.zeros(len(ids), np.int64), Groups()
+    links, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for start, end in zip([0, *new], [*new, len(ids)]):
         if end - start < 2:
             continue
@@ -86,16 +86,12 @@ def _links(table: pa.Table, cosine: float) -> pa.Table:
                     first = (buckets[near] == buckets[x]).argmax(1) == at[x]
                     links[x] += copies[near[first]].sum()
                     np.add.at(links, near[first], copies[x])
-                    root = groups.find(int(ids[x]))
-                    for y in ids[near].tolist():
-                        if groups.parent.get(y, y) != root:
-                            groups.link(root, y)
-                            root = groups.find(root)
-    found = np.flatnonzero(links)
-    rows = {"id": ids[found], "links": links[found], "low": [groups.find(i) for i in ids[found].tolist()]}
-    linked = list(groups.parent)
-    rows = {k: np.concatenate([v, w]) for (k, v), w in zip(rows.items(), (linked, np.zeros(len(linked)), [groups.find(i) for i in linked]))}
-    return pa.table({k: pa.array(np.asarray(v, np.int64)) for k, v in rows.items()})
+                    met = np.unique(group[near])
+                    if len(met) > 1 or met[0] != group[x]:
+                        own_part = group[start:end]
+                        own_part[np.isin(own_part, [*met, group[x]])] = min(met[0], group[x])
+    found = np.flatnonzero((links > 0) | (group != np.arange(len(ids))))
+    return pa.table({k: pa.array(v[found].astype(np.int64)) for k, v in (("id", ids), ("links", links), ("low", ids[group]))})
 
 
 def near_vectors(embeddings: DataFrame, cosine: float = COSINE, seed: int = 3) -> DataFrame:
