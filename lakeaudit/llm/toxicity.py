@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lakeaudit.llm.batches import map_texts
 from lakeaudit.llm.labelled import sample_labelled
-from lakeaudit.llm.remembered import Remembered
+from lakeaudit.llm.remembered import MOST, Remembered
 
 BUCKETS = 1 << 17
 DIMENSIONS = 8
@@ -112,7 +112,7 @@ class Scorer:
     """Scores whole texts with a trained model; words met often are remembered."""
 
     def __init__(self, weights: np.ndarray, bias: float):
-        self._weights, self._bias, self._words = weights.tolist(), bias, Remembered(self._word)
+        self._weights, self._bias, self._words = weights.tolist(), bias, Remembered(self._word, 4 * MOST)
 
     def _word(self, word: str) -> float:
         buckets = subwords(word)
