@@ -12,6 +12,9 @@ Sorting all suffixes would take many times the corpus, so they are sorted in buc
 * A bucket is sorted one starting place at a time.  Long ties are resolved by ranks that
   were computed beforehand for a few places in the surroundings, so a comparison needs at
   most 64 further bytes, and a task holds one row of surroundings per sampled position.
+* Grams that occur very often, as in a licence line, are not sorted in one task.  For
+  these, equal stretches are found by counting hashes over all tasks: first for 32
+  neighbouring suffixes at a time, then one by one where that does not decide.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ REACH = LENGTH - GRAM  # a string may begin this far before a sampled position i
 STEP = 32  # distance of the places with ranks
 RANKED = LENGTH - 2 * STEP
 PER_TASK = 8000
+COMMON = LENGTH - STEP + 1  # bytes that 32 neighbouring strings have in common
+CROWD = PER_TASK  # grams that occur more often are compared by counting
 
 _random = np.random.default_rng(17)
 _BYTES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -123,15 +128,21 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, types)], names=names)
 
 
+def _aligned(before: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Surroundings as rows of bytes with their grams below each other, and where each ends."""
+    width = REACH + LENGTH
+    lines = [b"\0" * (REACH - b) + t for b, t in zip(before.tolist(), texts)]
+    data = np.frombuffer(b"".join([x.ljust(width, b"\0") for x in lines]), np.uint8).reshape(len(texts), width)
+    return data, np.array([len(x) for x in lines])
+
+
 def shared_suffixes(gram: np.ndarray, before: np.ndarray, texts: list[bytes]) -> np.ndarray:
     """For each row and starting place, whether another row of its gram has the same 400 bytes.
 
     Column k stands for the suffix that begins REACH - k bytes before the gram.
     """
     width = REACH + LENGTH
-    lines = [b"\0" * (REACH - b) + t for b, t in zip(before.tolist(), texts)]
-    ends = np.array([len(x) for x in lines])
-    data = np.frombuffer(b"".join([x.ljust(width, b"\0") for x in lines]), np.uint8).reshape(len(texts), width)
+    data, ends = _aligned(before, texts)
     hashes = Hashes(data)
     shared = np.zeros((len(texts), REACH + 1), bool)
     for place in range(0, REACH + STEP, STEP):
@@ -161,6 +172,78 @@ def _sort_buckets(table: pa.Table) -> pa.Table:
     return pa.table({"doc_id": pa.array(doc[row]), "start": pa.array(start), "end": pa.array(start + (last - 1 - first) + LENGTH)})
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per surroundings, the strings of 400 bytes in them, by up to 32 neighbours.
+
+    ``tie`` is a hash of what all neighbours of a window cover, ``whole`` of what any of
+    them covers, and ``beside`` holds the bytes by which the two differ.  The strings
+    begin from ``last`` to ``first`` bytes before ``at``.
+    """
+    names = ["tie", "whole", "doc_id", "at", "first", "last", "alone", "beside"]
+    for batch in _surroundings(batches):
+        for begin in range(0, batch.num_rows, 1024):
+            part = batch.slice(begin, 1024)
+            gram, doc, at, before = (part[c].to_numpy() for c in ("gram", "doc_id", "at", "before"))
+            alone = part["alone"].to_numpy(zero_copy_only=False)
+            data, ends = _aligned(before, part["bytes"].to_pylist())
+            wide = np.pad(data, ((0, 0), (STEP, STEP)))
+            hashes = Hashes(wide)
+            for place in range(0, REACH + STEP, STEP):
+                first = place - np.minimum(min(place, REACH), ends - LENGTH)
+                last = place - np.maximum(max(0, place - STEP + 1), REACH - before)
+                rows = np.flatnonzero(first <= last)
+                first, last, mid = first[rows], last[rows], place + STEP
+                tie = (hashes.of(mid, mid + COMMON)[rows] ^ gram.view(np.uint64)[rows]) * _MIX + _BYTES[place // STEP]
+                left, right = wide[rows, mid - STEP : mid], wide[rows, mid + COMMON : mid + LENGTH + 1]
+                beside = np.hstack([left, right])
+                back = np.arange(STEP)
+                inside = np.hstack([STEP - back <= last[:, None], back < STEP - 1 - first[:, None]])
+                sides = Hashes(np.where(inside, beside, 0)).of(0, 2 * STEP)
+                whole = sides * _BYTES[3] + _BYTES[first] * _BYTES[4] + _BYTES[last]
+                columns = [tie.view(np.int64), whole.view(np.int64), doc[rows], at[rows] - REACH + place, first, last, alone[rows]]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array([b.tobytes() for b in beside], pa.binary())], names=names)
+
+
+def _starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every string of 400 bytes in the given windows, as two hashes and where it begins."""
+    for batch in batches:
+        for begin in range(0, batch.num_rows, 4096):
+            part = batch.slice(begin, 4096)
+            tie, doc, at, first, last = (part[c].to_numpy() for c in ("tie", "doc_id", "at", "first", "last"))
+            alone = part["alone"].to_numpy(zero_copy_only=False)
+            beside = np.frombuffer(b"".join(part["beside"].to_pylist()), np.uint8).reshape(part.num_rows, 2 * STEP)
+            hashes, out = Hashes(beside), []
+            for back in range(STEP):
+                rows = np.flatnonzero((first <= back) & (back <= last))
+                rest = hashes.of(STEP - back, 2 * STEP - 1 - back) * _BYTES[3] + _BYTES[back]
+                out.append((tie[rows], rest.view(np.int64)[rows], doc[rows], at[rows] - back, alone[rows]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names=["tie", "rest", "doc_id", "start", "alone"])
+
+
+def _count_windows(places: DataFrame) -> DataFrame:
+    """The stretches that the detailed positions of very frequent grams show as repeated.
+
+    Nothing is gathered by gram, so a gram may have any number of surroundings.  Windows
+    that are equal as a whole are repeated as a whole.  One of each kind is then compared
+    string by string with other kinds that have the same middle.
+    """
+    columns = "tie bigint, whole bigint, doc_id bigint, at bigint, first bigint, last bigint, alone boolean, beside binary"
+    windows = store(places.mapInArrow(_windows, columns))
+    one = F.min(F.struct("doc_id", "at", "first", "last", "alone", "beside")).alias("one")
+    kinds = store(windows.groupBy("tie", "whole").agg(F.count("*").alias("copies"), one))
+    equal = windows.where("alone").join(kinds.where("copies > 1").select("tie", "whole"), ["tie", "whole"])
+    equal = equal.selectExpr("doc_id", "at - last as start", f"at - first + {LENGTH} as end")
+
+    ties = store(kinds.groupBy("tie").count().where("count > 1").select("tie"))
+    tied = kinds.join(ties, "tie").selectExpr(
+        "tie", "one.doc_id", "one.at", "one.first", "one.last", "one.alone and copies = 1 as alone", "one.beside"
+    )
+    starts = store(tied.mapInArrow(_starts, "tie bigint, rest bigint, doc_id bigint, start bigint, alone boolean"))
+    shared = store(starts.groupBy("tie", "rest").count().where("count > 1").select("tie", "rest"))
+    single = starts.where("alone").join(shared, ["tie", "rest"])
+    return equal.union(single.selectExpr("doc_id", "start", f"start + {LENGTH} as end"))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop the repeated stretches from each text."""
     for batch in batches:
@@ -211,19 +294,27 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     sampled = store(given.where("doc_id is not null and text is not null").mapInArrow(_sampled, sample))
 
     least = F.min(F.struct("doc_id", "at", "before")).alias("one")
+    differ = (F.min("around") != F.max("around")).alias("differ")
+    grams = store(sampled.groupBy("gram").agg(F.count("*").alias("all"), differ).where("all > 1"))
     around = sampled.groupBy("gram", "around").agg(F.count("*").alias("copies"), least)
-    around = store(around.join(around.groupBy("gram").agg(F.sum("copies").alias("all"), F.count("*").alias("kinds")).where("all > 1"), "gram"))
+    around = store(around.join(grams, "gram"))
     settled = sampled.join(around.where("copies > 1").select("gram", "around"), ["gram", "around"]).where(f"before + after >= {LENGTH}")
     settled = settled.select("doc_id", (F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("end"))
 
-    open_ = around.where("kinds > 1").select("gram", "one.*", (F.col("copies") == 1).alias("alone"))
-    wanted = open_.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "at", "before", "alone")).alias("places"))
-    cut_out = packed.join(wanted, "doc_id").mapInArrow(
+    def places(open_: DataFrame) -> DataFrame:
+        """The texts that hold the given positions, with these positions."""
+        place = F.struct("gram", "one.at", "one.before", (F.col("copies") == 1).alias("alone"))
+        return packed.join(open_.groupBy("one.doc_id").agg(F.collect_list(place).alias("places")), "doc_id")
+
+    open_, crowded = around.where(f"differ and all <= {CROWD}"), around.where(f"differ and all > {CROWD}")
+    cut_out = places(open_).mapInArrow(
         _surroundings, "gram bigint, doc_id bigint, at bigint, before bigint, alone boolean, bytes binary"
     )
     units = max(1, open_.count() // PER_TASK)
     unit = F.pmod(F.xxhash64("gram"), F.lit(units)).alias("unit")
     found = cut_out.select("*", unit).groupBy("unit").applyInArrow(_sort_buckets, "doc_id bigint, start bigint, end bigint")
+    if not crowded.isEmpty():
+        found = found.union(_count_windows(places(crowded)))
 
     spans = settled.union(found).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     columns = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept string"

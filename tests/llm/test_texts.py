@@ -12,11 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lakeaudit.llm import fingerprints, mixing
+from lakeaudit.llm import fingerprints, mixing, repeats
 from lakeaudit.llm.repeats import LENGTH, remove_repeats
 
 
-def test_repeats_match_brute_force(spark):
+@pytest.mark.parametrize("crowd", [1, 2000])
+def test_repeats_match_brute_force(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     rng = np.random.default_rng(4)
 
     def prose(n):
@@ -41,6 +43,25 @@ def test_repeats_match_brute_force(spark):
         assert got[doc] == (len(t), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()), doc
 
 
+def test_a_line_in_many_documents_is_not_compared_in_one_task(spark, monkeypatch):
+    """Made-up texts around a common line; two of them share more than the line."""
+    rng = np.random.default_rng(6)
+
+    def prose(n):
+        return "".join(rng.choice(list("abcdefghij "), n))
+
+    sort, line, more = repeats._sort_buckets, prose(380), prose(40)
+
+    def sort_few(table):
+        assert table.num_rows <= 100
+        return sort(table)
+
+    monkeypatch.setattr(repeats, "_sort_buckets", sort_few)
+    monkeypatch.setattr(repeats, "CROWD", 50, raising=False)
+    df = spark.createDataFrame([(i, prose(400) + line + (more if i in (7, 9) else "") + "0123456789"[i % 10] + prose(400)) for i in range(400)], "doc_id bigint, text string")
+    assert {r.doc_id: r.n_removed for r in remove_repeats(df).where("n_removed > 0").collect()} == {7: 420, 9: 420}
+
+
 def test_repeated_rows_are_copies_and_rows_without_id_stay(spark):
     text = "".join(chr(97 + i * i % 23) for i in range(700)) + "end"
     df = spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id bigint, text string")
