@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from lakeaudit.llm.batches import map_texts
-from lakeaudit.llm.labelled import sample_texts
+from lakeaudit.llm.labelled import sample_by_kind
 from lakeaudit.llm.spans import Span, digest, joined, without_overlap
 
 KINDS = ("email", "ip", "card", "phone")
@@ -32,7 +32,7 @@ BLANK = re.compile(r"\s")
 NUMBER = re.compile(r"[0-9]+")
 LONGEST_SPAN = 6  # words
 LONGEST_WORD = 120  # characters
-SAMPLE_ROWS = 6000
+SAMPLE_ROWS = 6000  # texts to learn from, in equal parts for each kind and for none
 
 
 def passes_luhn(digits: str) -> bool:
@@ -206,9 +206,13 @@ def find(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:
 
 
 def learn(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> SpanField:
-    """A field that learnt from a sample of about ``sample_rows`` documents at most."""
+    """A field that learnt from ``sample_rows`` texts at most, chosen from all by what they hold."""
+
+    def kinds(text: str) -> list[str]:
+        return [s[0] for s in pattern_spans(text)] or [""]
+
     field = SpanField()
-    field.learn(sample_texts(docs, sample_rows))
+    field.learn(sample_by_kind(docs, kinds, sample_rows // (len(KINDS) + 1)))
     return field
 
 

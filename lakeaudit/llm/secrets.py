@@ -8,13 +8,17 @@ finds it far likelier than the automaton of ordinary tokens does.
 
 from __future__ import annotations
 
+import hashlib
+import heapq
 import math
 import re
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lakeaudit.llm.batches import map_texts
-from lakeaudit.llm.labelled import sample_texts
+from lakeaudit.llm.labelled import least_per_kind
 from lakeaudit.llm.spans import Span, digest, joined, without_overlap
 
 KINDS = ("assign", "access", "hex")
@@ -36,8 +40,7 @@ CLASSES = str.maketrans(
     | {c: "-" for c in "+/_=-."}
 )
 CLASS_SIZES = {"0": 10, "a": 6, "g": 20, "A": 26, "-": 6}
-SAMPLE_ROWS = 8000
-EXAMPLES = 400
+EXAMPLES = 400  # of each kind, chosen from all texts
 LEAST_EXAMPLES = 20
 EVIDENCE = 12.0
 
@@ -138,17 +141,54 @@ class Automaton:
         return out + (math.log((self._ended[at] + 0.05) / (self._count(at) + 0.3)) if at >= 0 else math.log(0.01))
 
 
+def examples(text: str) -> list[tuple[str, int, str]]:
+    """Credentials that patterns label and other tokens (kind ""), as (kind, slot, value).
+
+    Slots are hashes of the values.
+    """
+    values: dict[str, set[str]] = {kind: set() for kind in (*KINDS, "")}
+    found = pattern_spans(text)
+    for kind, start, end in found:
+        value = ASSIGN.fullmatch(text, start, end)[1] if kind == "assign" else text[start:end]
+        if len(value) >= 16:
+            values[kind].add(value)
+    values[""].update(text[a:b] for _, a, b in without_overlap(candidates(text), found))
+    return [(k, *least) for k, v in values.items() for least in [(_slot(x), x) for x in v]]
+
+
+def _slot(value: str) -> int:
+    return int.from_bytes(hashlib.blake2b(value.encode("utf-8", "surrogatepass"), digest_size=8).digest()) >> 1
+
+
+def fit(found: Iterable[tuple[str, int, str]], most: int = EXAMPLES) -> dict[str, Automaton]:
+    """Automata by kind from the ``most`` examples of each with the least slots."""
+    values: dict[str, list[str]] = {kind: [] for kind in (*KINDS, "")}
+    for kind, _, value in sorted(found):
+        values[kind].append(value)
+    return {k: Automaton(v[:most]) for k, v in values.items() if len(v) >= LEAST_EXAMPLES or not k}
+
+
 def learn(texts: list[str]) -> dict[str, Automaton]:
-    """Automata by kind from the credentials that patterns label, and of other tokens."""
-    examples: dict[str, list[str]] = {kind: [] for kind in (*KINDS, "")}
-    for text in texts:
-        found = pattern_spans(text)
-        for kind, start, end in found:
-            value = ASSIGN.fullmatch(text, start, end)[1] if kind == "assign" else text[start:end]
-            if len(value) >= 16:
-                examples[kind].append(value)
-        examples[""] += [text[a:b] for _, a, b in without_overlap(candidates(text), found)]
-    return {k: Automaton(v[:EXAMPLES]) for k, v in examples.items() if len(v) >= LEAST_EXAMPLES or not k}
+    """Automata by kind from the examples in a list of texts."""
+    return fit([e for text in texts for e in examples(text)])
+
+
+def learn_from(docs: DataFrame, most: int = EXAMPLES) -> dict[str, Automaton]:
+    """Automata by kind from the examples in all texts; a task passes on ``most`` of each kind."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: dict[str, list[tuple[int, str]]] = {kind: [] for kind in (*KINDS, "")}
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                for kind, slot, value in examples(text):
+                    kept[kind].append((slot, value))
+            kept = {k: heapq.nsmallest(most, v) for k, v in kept.items()}
+        columns = zip(*[(k, s, x) for k, v in kept.items() for s, x in v]) if any(kept.values()) else ([], [], [])
+        types = (pa.string(), pa.int64(), pa.string())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["kind", "slot", "value"])
+
+    found = docs.select("text").where("text is not null").mapInArrow(gather, "kind string, slot bigint, value string")
+    return fit([tuple(r) for r in least_per_kind(found, most)], most)
 
 
 def candidates(text: str) -> list[Span]:
@@ -167,16 +207,16 @@ def find(text: str, automata: dict[str, Automaton]) -> tuple[list[Span], list[Sp
     return base, sorted(base + added, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def scan_documents(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def scan_documents(docs: DataFrame, most: int = EXAMPLES) -> DataFrame:
     """Find credentials in every whole text.
 
     Returns per input row ``doc_id``, the pattern matches by kind (``n_assign``,
     ``n_access``, ``n_hex``), ``base_sha256`` over them, and ``spans``: all findings as
     ``kind:start:end``, comma-joined.  Null texts count as empty.  The automata learn
-    from credentials in a sample of about ``sample_rows`` documents; with fewer than 20
-    examples of a kind only its pattern reports it.
+    from up to ``most`` credentials of each kind, chosen by their hashes from all texts; with fewer than 20 examples of a kind only its pattern
+    reports it.
     """
-    automata = learn(sample_texts(docs, sample_rows))
+    automata = learn_from(docs, most)
 
     def scan(texts: list[str]) -> dict:
         found = [find(t, automata) for t in texts]

@@ -7,7 +7,7 @@ import re
 
 import numpy as np
 
-from lakeaudit.llm import personal, quality, secrets, toxicity
+from lakeaudit.llm import labelled, personal, quality, secrets, toxicity
 
 WORDS = "river stone market evening winter paper garden letter window morning table road silver".split()
 # Mild stand-ins for insults.
@@ -91,6 +91,22 @@ def test_learnt_formats_find_bare_credentials():
     assert secrets.find("nothing", secrets.learn([])) == ([], [])
 
 
+def test_rare_formats_are_learnt_from_all_texts(spark):
+    """Made-up keys and card numbers in 40 of 20,000 texts."""
+    rng = random.Random(8)
+
+    def key() -> str:
+        return "zq-" + "".join(rng.choice("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ") for _ in range(20))
+
+    rare = [f"token = {key()} card 4111 1111 1111 1111 order-number-{rng.randint(10**6, 10**7)}" for _ in range(40)]
+    texts = [*[f"plain text {i}" for i in range(20000)], *rare]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    bare = key()
+    assert secrets.find(f"we left {bare} here", secrets.learn_from(docs))[1] == [("assign", 8, 8 + len(bare))]
+    chosen = labelled.sample_by_kind(docs, lambda t: [s[0] for s in personal.pattern_spans(t)] or [""], 100)
+    assert set(rare) <= set(chosen) and len(chosen) <= 200
+
+
 def plain_personal(text: str) -> list:
     def digits(s):
         return re.sub("[^0-9]", "", s)
