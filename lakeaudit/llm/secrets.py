@@ -41,6 +41,7 @@ CLASSES = str.maketrans(
 )
 CLASS_SIZES = {"0": 10, "a": 6, "g": 20, "A": 26, "-": 6}
 EXAMPLES = 400  # of each kind, chosen from all texts
+PER_TEXT = 4  # of each kind from one text
 LEAST_EXAMPLES = 20
 EVIDENCE = 12.0
 
@@ -144,7 +145,7 @@ class Automaton:
 def examples(text: str) -> list[tuple[str, int, str]]:
     """Credentials that patterns label and other tokens (kind ""), as (kind, slot, value).
 
-    Slots are hashes of the values.
+    Of each kind a text gives the few values with the least slots, which are hashes.
     """
     values: dict[str, set[str]] = {kind: set() for kind in (*KINDS, "")}
     found = pattern_spans(text)
@@ -153,7 +154,7 @@ def examples(text: str) -> list[tuple[str, int, str]]:
         if len(value) >= 16:
             values[kind].add(value)
     values[""].update(text[a:b] for _, a, b in without_overlap(candidates(text), found))
-    return [(k, *least) for k, v in values.items() for least in [(_slot(x), x) for x in v]]
+    return [(k, *least) for k, v in values.items() for least in heapq.nsmallest(PER_TEXT, [(_slot(x), x) for x in v])]
 
 
 def _slot(value: str) -> int:
@@ -213,7 +214,8 @@ def scan_documents(docs: DataFrame, most: int = EXAMPLES) -> DataFrame:
     Returns per input row ``doc_id``, the pattern matches by kind (``n_assign``,
     ``n_access``, ``n_hex``), ``base_sha256`` over them, and ``spans``: all findings as
     ``kind:start:end``, comma-joined.  Null texts count as empty.  The automata learn
-    from up to ``most`` credentials of each kind, chosen by their hashes from all texts; with fewer than 20 examples of a kind only its pattern
+    from up to ``most`` credentials of each kind, chosen by their hashes from all texts,
+    at most four from one text; with fewer than 20 examples of a kind only its pattern
     reports it.
     """
     automata = learn_from(docs, most)

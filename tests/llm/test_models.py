@@ -91,15 +91,26 @@ def test_learnt_formats_find_bare_credentials():
     assert secrets.find("nothing", secrets.learn([])) == ([], [])
 
 
+def test_one_long_text_does_not_decide_what_is_learnt():
+    """Made-up keys: 500 of one format in the first text, one of another in each later text."""
+    rng = random.Random(9)
+    many = " ".join(f"token={rng.randint(10**19, 10**20 - 1)}" for _ in range(500))
+    keys = ["zq-" + "".join(rng.choice("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ") for _ in range(20)) for _ in range(61)]
+    automata = secrets.learn([many, *[f"token = {k} order-number-{rng.randint(10**6, 10**7)}" for k in keys[1:]]])
+    assert secrets.find(keys[0], automata)[1] == [("assign", 0, len(keys[0]))]
+    assert sum(kind == "assign" for kind, _, _ in secrets.examples(many)) == secrets.PER_TEXT
+
+
 def test_rare_formats_are_learnt_from_all_texts(spark):
-    """Made-up keys and card numbers in 40 of 20,000 texts."""
+    """Made-up keys and card numbers in 40 of 20,000 texts, behind one text full of other keys."""
     rng = random.Random(8)
 
     def key() -> str:
         return "zq-" + "".join(rng.choice("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ") for _ in range(20))
 
+    many = " ".join(f"token={rng.randint(10**19, 10**20 - 1)}" for _ in range(500))
     rare = [f"token = {key()} card 4111 1111 1111 1111 order-number-{rng.randint(10**6, 10**7)}" for _ in range(40)]
-    texts = [*[f"plain text {i}" for i in range(20000)], *rare]
+    texts = [many, *[f"plain text {i}" for i in range(20000)], *rare]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     bare = key()
     assert secrets.find(f"we left {bare} here", secrets.learn_from(docs))[1] == [("assign", 8, 8 + len(bare))]
