@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeaudit.llm import mixing, personal, pieces, quality, repeats, secrets, toxicity
+from lakeaudit.llm import mixing, packing, personal, pieces, quality, repeats, secrets, toxicity
 from lakeaudit.llm import near_documents as documents
 from lakeaudit.llm import near_vectors as vectors
 
@@ -61,3 +61,8 @@ def grade_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The expected quality grade of every document, learnt from the labelled ones."""
     docs = read(spark, folder, "documents")
     return quality.grade_documents(docs, quality.learn(docs, read(spark, folder, "labels")))
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document's tokens in sequences of 2,048."""
+    return packing.pack_documents(read(spark, folder, "documents"), packing.read_ranks())
