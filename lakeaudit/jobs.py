@@ -16,7 +16,7 @@ from lakeaudit import presets
 from lakeaudit.operators import assertions, checks, profiling
 from lakeaudit.operators.common import union_all
 from lakeaudit.operators.staging import stage, stage_lenient
-from lakeaudit.plans import marts
+from lakeaudit.plans import marts, places
 from lakeaudit.plans.history import default_root
 from lakeaudit.sources.tables import read_tables
 
@@ -334,3 +334,21 @@ def category_sales_report(spark: SparkSession, folder: str) -> DataFrame:
 def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Persons who order again, by month of their first order and months since."""
     return marts.customer_retention(read_tables(spark, folder, ("shop_orders", "customers")))
+
+
+def seller_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Leads, deals and what the won sellers sold afterwards, per marketing origin."""
+    tables = ("marketing_qualified_leads", "closed_deals", "shop_orders", "order_items")
+    return marts.seller_funnel(read_tables(spark, folder, tables))
+
+
+def zip_directory_build(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per zip prefix, written as a table below the session's checkpoint folder."""
+    geolocation = read_tables(spark, folder, ("geolocation",))["geolocation"]
+    return places.zip_directory_build(geolocation, default_root(spark, f"zip-directory-{uuid.uuid4().hex}"))
+
+
+def delivery_route_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance, delivery time, lateness and freight between states."""
+    tables = ("shop_orders", "customers", "order_items", "sellers", "geolocation")
+    return places.delivery_routes(read_tables(spark, folder, tables))

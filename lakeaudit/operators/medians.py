@@ -1,0 +1,37 @@
+"""Exact medians per group, whatever the size of the largest group."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def grouped_medians(df: DataFrame, keys: list[str], value: Column) -> DataFrame:
+    """The keys and ``median`` of every group that has a value; NULL is a key like others.
+
+    The median of an even count is the mean of the middle two.  Values are counted, then
+    sorted over the whole cluster, so a large group spreads over many tasks.  The counts
+    per task tell where each group's middle lies, and only those parts are ranked.
+    """
+    key = F.struct(*[F.col(k) for k in keys]).alias("key")
+    counts = df.select(key, value.cast("double").alias("value")).where("value is not null and not isnan(value)")
+    counts = counts.groupBy("key", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Checkpointed, as a second run would sort into other parts.
+    ordered = counts.repartitionByRange("key", "value").withColumn("part", F.spark_partition_id()).checkpoint()
+
+    parts = ordered.groupBy("key", "part").agg(F.sum("n").alias("size"))
+    group = Window.partitionBy("key")
+    parts = parts.select(
+        "key", "part", "size", F.sum("size").over(group).alias("total"), (F.sum("size").over(group.orderBy("part")) - F.col("size")).alias("before")
+    )
+    lower, upper = F.expr("(total + 1) div 2"), F.expr("total div 2 + 1")
+    middle = parts.where((F.col("before") < upper) & (F.col("before") + F.col("size") >= lower)).drop("size")
+
+    rank = F.col("before") + F.sum("n").over(Window.partitionBy("key", "part").orderBy("value"))
+    ranked = ordered.join(middle, ["key", "part"]).withColumn("rank", rank)
+
+    def holds(place: Column) -> Column:
+        return ((F.col("rank") >= place) & (F.col("rank") - F.col("n") < place)).cast("int")
+
+    weighed = ranked.withColumn("times", holds(lower) + holds(upper)).where("times > 0")
+    return weighed.groupBy("key").agg((F.sum(F.col("value") * F.col("times")) / 2).alias("median")).select("key.*", "median")

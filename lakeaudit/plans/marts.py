@@ -46,6 +46,13 @@ def _total(*columns: Column) -> Column:
     return F.when(F.coalesce(*sums).isNotNull(), total).cast("decimal(38,2)")
 
 
+def order_times(raw: Tables) -> DataFrame:
+    """One row per order: order_id, customer_id, order_status and its five times."""
+    return one_per_key(raw["shop_orders"], "order_id").select(
+        "order_id", "customer_id", "order_status", *[time(source).alias(name) for name, source in TIMES.items()]
+    )
+
+
 def order_scores(raw: Tables) -> DataFrame:
     """order_id, review_score: the mean of an order's scores from 1 to 5."""
     score = F.expr(double_sql("review_score"))
@@ -180,3 +187,33 @@ def customer_retention(raw: Tables) -> DataFrame:
     return found.select(
         "cohort_month", "months_since", "customers", size.alias("cohort_size"), (F.col("customers") / size).alias("retention")
     )
+
+
+def seller_funnel(raw: Tables) -> DataFrame:
+    """Leads, deals and later sales per marketing origin.
+
+    A deal brings in what its seller sells from the day it was won.  Where a seller has
+    several deals of one origin, the first of them decides, so no item counts twice.
+    """
+    leads = one_per_key(raw["marketing_qualified_leads"], "mql_id").select("mql_id", "origin", time("first_contact_date").alias("contacted_at"))
+    deals = one_per_key(raw["closed_deals"], "mql_id").select("mql_id", "seller_id", time("won_date").alias("won_at"), F.lit(1).alias("deal"))
+    led = leads.join(deals, "mql_id", "left")
+    funnel = led.groupBy("origin").agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.count("deal").alias("won"),
+        F.median(F.date_diff("won_at", "contacted_at")).alias("median_days"),
+    )
+    since = led.where("won_at is not null and seller_id is not null").groupBy("origin", "seller_id").agg(F.min("won_at").alias("won_at"))
+    items = one_per_key(raw["order_items"], "order_id", "order_item_id").select("order_id", "seller_id", money("price").alias("price"))
+    sold = items.join(since.select("seller_id").distinct(), "seller_id", "left_semi").join(order_times(raw).select("order_id", "purchased_at"), "order_id")
+    sales = sold.join(since, "seller_id").where("purchased_at >= won_at").groupBy(F.col("origin").alias("sold_by"), "seller_id").agg(F.sum("price").alias("price"))
+    sales = sales.groupBy("sold_by").agg(F.count("seller_id").alias("selling_sellers"), F.sum("price").alias("revenue"))
+    return funnel.join(sales, funnel["origin"].eqNullSafe(sales["sold_by"]), "left").select(
+        "origin",
+        "leads",
+        "won",
+        (F.col("won") / F.col("leads")).alias("conversion_rate"),
+        "median_days",
+        F.coalesce("selling_sellers", F.lit(0)).alias("selling_sellers"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+    )
