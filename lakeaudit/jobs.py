@@ -7,6 +7,7 @@ acts on it.  They are the entry points a scheduler or notebook calls.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from lakeaudit import presets
 from lakeaudit.operators import assertions, checks, profiling
 from lakeaudit.operators.common import union_all
 from lakeaudit.operators.staging import stage, stage_lenient
-from lakeaudit.plans import marts, places
+from lakeaudit.plans import forecast, marts, places
 from lakeaudit.plans.history import default_root
 from lakeaudit.sources.tables import read_tables
 
@@ -352,3 +353,9 @@ def delivery_route_report(spark: SparkSession, folder: str) -> DataFrame:
     """Distance, delivery time, lateness and freight between states."""
     tables = ("shop_orders", "customers", "order_items", "sellers", "geolocation")
     return places.delivery_routes(read_tables(spark, folder, tables))
+
+
+def delivery_time_forecast(spark: SparkSession, folder: str, cut: dt.datetime = dt.datetime(2018, 4, 1)) -> DataFrame:
+    """Forecast delivery days of orders from the cut on, learnt from those delivered before."""
+    tables = ("shop_orders", "customers", "order_items", "products", "sellers", "geolocation")
+    return forecast.delivery_time_forecast(read_tables(spark, folder, tables), cut)

@@ -89,7 +89,7 @@ def distance_km(a: str, b: str) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(half > 1, 1.0).otherwise(half)))
 
 
-def _located(df: DataFrame, column: str, directory: DataFrame, name: str) -> DataFrame:
+def located(df: DataFrame, column: str, directory: DataFrame, name: str) -> DataFrame:
     """Rows with the position of their zip prefix; NULL where it is not known."""
     known = directory.where("latitude is not null and longitude is not null")
     place = known.select(F.col("zip_code_prefix").alias("_zip"), F.struct("latitude", "longitude").alias(name))
@@ -103,11 +103,11 @@ def shipments(raw: Tables, directory: DataFrame) -> DataFrame:
     delivered_to_customer_at, estimated_delivery_at, items, price, freight, distance_km.
     Customers and sellers are located before the join, once each.
     """
-    customers = _located(
+    customers = located(
         one_per_key(raw["customers"], "customer_id").select("customer_id", "customer_state", "customer_zip_code_prefix"),
         "customer_zip_code_prefix", directory, "customer_place",
     )
-    sellers = _located(
+    sellers = located(
         one_per_key(raw["sellers"], "seller_id").select("seller_id", "seller_state", "seller_zip_code_prefix"),
         "seller_zip_code_prefix", directory, "seller_place",
     )
