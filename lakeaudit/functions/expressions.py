@@ -133,6 +133,18 @@ def render_typed_sql(e: str, target_type: str) -> str:
     return f"CAST({e} AS string)"
 
 
+def sortable_number_sql(e: str, target_type: str) -> str:
+    """A parsed value as a double in the same order."""
+    t = target_type.upper()
+    if t == "TIMESTAMP":
+        return f"CAST(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {e}) AS double)"
+    if t == "DATE":
+        return f"CAST(unix_date({e}) AS double)"
+    if t == "BOOLEAN":
+        return f"CAST(CAST({e} AS int) AS double)"
+    return f"CAST({e} AS double)"
+
+
 def parse_lenient_sql(e: str, staged_type: str) -> str:
     """Untrimmed text as a staged type, NULL when NULL or not valid.  Timestamps
     need the full ``YYYY-MM-DD HH:MM:SS`` form; a date takes the date part of

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeaudit import presets
-from lakeaudit.operators import assertions, checks, profiling
+from lakeaudit.operators import assertions, checks, discovery, profiling
 from lakeaudit.operators.common import union_all
 from lakeaudit.operators.staging import stage, stage_lenient
 from lakeaudit.plans import forecast, marts, places
@@ -188,6 +188,16 @@ def repeated_person_ids(spark: SparkSession, folder: str) -> DataFrame:
     ).select("customer_unique_id", "rows", "customer_ids")
 
 
+def undeclared_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest column sets that identify a row in each raw table."""
+    return discovery.undeclared_keys(_raw(spark, folder), presets.key_unique_rules())
+
+
+def undeclared_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns whose values refer to another raw table, with how well that holds."""
+    return discovery.undeclared_references(_raw(spark, folder), presets.reference_rules())
+
+
 # Staging -------------------------------------------------------------------
 
 MODELS = {m.name: m for m in presets.staging_models()}

@@ -22,15 +22,18 @@ from pyspark.sql.window import Window
 
 from lakeaudit.functions.expressions import (
     blank_to_null_sql,
+    is_blank_sql,
     is_empty_sql,
     named_struct,
     parse_typed_sql,
     quote,
     render_typed_sql,
     rows_of,
+    sortable_number_sql,
     text,
 )
 from lakeaudit.operators.common import Tables, col, source_columns, union_all
+from lakeaudit.operators.ranks import spread_points
 
 # Size of the distinct-count sketch: 2^14 registers, about 0.8% relative error.
 # Below a few thousand values the sketch keeps exact hash coupons, so small
@@ -43,6 +46,8 @@ FREQUENCY_MAX_DISTINCT = 50
 # in its exact-coupon mode, so a column that qualifies never estimates near 100.
 SKETCH_GATE_SLACK = 2
 WIDE_BATCH = 200
+# Points kept of each column's values: shares are then known to within 0.4 %.
+VALUE_STEPS = 256
 
 COLUMN_PROFILE_SCHEMA = (
     "table_name string, column_name string, data_type string, row_count bigint, "
@@ -359,6 +364,28 @@ def type_compatibility(tables: Tables, candidates: list[tuple[str, str, str]]) -
     return union_all(frames)
 
 
+def value_points(tables: Tables, candidates: list[tuple[str, str, str]], steps: int = VALUE_STEPS) -> DataFrame:
+    """A summary of how each column's values spread: at most ``steps`` of them, evenly apart
+    in rank, each with the share of values at or before it.
+
+    Columns with a proposed type sort by typed ``number`` and leave out what does not
+    convert; the others sort by exact text (``label``).  Blanks do not count.
+    """
+    types = {(t, c): target for t, c, target in candidates}
+    frames = []
+    for t, df in tables.items():
+        cells = []
+        for c in source_columns(df):
+            number, label = "CAST(NULL AS double)", f"CASE WHEN NOT {is_blank_sql(quote(c))} THEN {quote(c)} END"
+            if (t, c) in types:
+                parsed = parse_typed_sql(blank_to_null_sql(quote(c)), types[t, c])
+                number, label = sortable_number_sql(parsed, types[t, c]), "CAST(NULL AS string)"
+            cells.append(named_struct([("table_name", text(t)), ("column_name", text(c)), ("number", number), ("label", label)]))
+        frames.append(df.selectExpr(rows_of(cells)).where("number is not null or label is not null"))
+    points = spread_points(union_all(frames), ["table_name", "column_name"], F.struct("number", "label"), steps)
+    return points.select("table_name", "column_name", "value.number", "value.label", "share")
+
+
 def invalid_value_counts(tables: Tables, candidates: list[tuple[str, str, str]]) -> DataFrame:
     """Each distinct untrimmed populated value that fails its candidate type, with
     its row count.  One scan per table gives the invalid cells of all its candidates."""

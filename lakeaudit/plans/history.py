@@ -48,6 +48,8 @@ STORE_SCHEMAS = {
     ),
 }
 STORES = tuple(STORE_SCHEMAS)
+# Kept only by runs that are asked to, for comparing values between runs.
+STORE_SCHEMAS["value_points"] = "table_name string, column_name string, number double, label string, share double"
 
 
 class RunIdReused(ValueError):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from lakeaudit.functions.expressions import SPACE_CHARACTERS, quote, text
-from lakeaudit.operators.medians import grouped_medians
+from lakeaudit.operators.ranks import grouped_medians
 from lakeaudit.plans.marts import Tables, money, one_per_key, order_times
 
 # As decimal numbers elsewhere, but an exponent may follow.

@@ -49,9 +49,13 @@ def profile_run(
     clock: Clock = utc_now,
     rules: list | None = None,
     candidates: list[tuple[str, str, str]] | None = None,
+    keep_values: bool = False,
 ) -> DataFrame:
     """Profile and check ``raw`` as run ``run_id``; one summary row:
-    run_id, status, table_count, failed_check_count."""
+    run_id, status, table_count, failed_check_count.
+
+    ``keep_values`` also stores how each column's values spread, so that a later run can
+    be compared with this one (see ``reports.value_drift``)."""
     if not raw:
         raise ValueError("no raw tables found; load the sources before profiling")
     rules = presets.raw_rules() if rules is None else rules
@@ -83,6 +87,8 @@ def profile_run(
                 "value_profiles": profiling.value_frequencies(raw, estimates=estimates),
                 "check_results": checks.check_suite(raw, rules, rule_rows),
             }
+            if keep_values:
+                writes["value_points"] = profiling.value_points(raw, candidates)
             # The stores are independent: submit them as concurrent Spark jobs.
             with ThreadPoolExecutor(len(writes)) as pool:
                 futures = [pool.submit(store.append, name, run_id, df) for name, df in writes.items()]

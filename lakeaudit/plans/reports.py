@@ -6,7 +6,7 @@ only completed runs contribute rows; every report is a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeaudit.operators import profiling
@@ -71,6 +71,39 @@ def row_count_drift(store: AuditStore, run_id: str) -> DataFrame:
     )
 
 
+def value_drift(store: AuditStore, run_id: str) -> DataFrame:
+    """Per column that this run and the previous completed one profiled: ``drift``, the
+    greatest difference between both shares of values at or before any value, and
+    ``missing_change``, the change of the share of rows that are NULL or blank.
+
+    Both runs must have kept their values.  ``drift`` is off by less than 1/128; it is NULL
+    where a run has no value.  Only the history is read, not the tables.
+    """
+    column = ["table_name", "column_name"]
+    previous = previous_run_id(store, run_id)
+
+    def of(name: str, current: bool) -> DataFrame:
+        rows = store.read(name, run_id) if current else store.read_all(name).where(F.col("run_id") == previous)
+        return rows.withColumn("current", F.lit(current))
+
+    value = F.struct("number", "label").alias("value")
+    points = of("value_points", True).unionByName(of("value_points", False)).groupBy(*column, value)
+    points = points.agg(*[F.max(F.when(F.col("current") == now, F.col("share"))).alias(name) for name, now in (("new", True), ("old", False))])
+    # Shares only grow, so the largest so far is the one at or before a value.
+    so_far = Window.partitionBy(*column).orderBy("value")
+    new, old = (F.coalesce(F.max(name).over(so_far), F.lit(0.0)) for name in ("new", "old"))
+    drift = points.select(*column, "new", "old", F.abs(new - old).alias("apart")).groupBy(*column).agg(
+        F.when((F.count("new") > 0) & (F.count("old") > 0), F.max("apart")).alias("drift")
+    )
+
+    def missing(current: bool, name: str) -> DataFrame:
+        share = F.try_divide((F.col("null_count") + F.col("empty_count")).cast("double"), F.col("row_count"))
+        return of("column_profiles", current).select(*column, share.alias(name))
+
+    both = missing(True, "now").join(missing(False, "before"), column).join(drift, column, "left")
+    return both.select(*column, "drift", (F.col("now") - F.col("before")).alias("missing_change"))
+
+
 def check_drift(store: AuditStore, run_id: str) -> DataFrame:
     """Per check of the run: affected rows and rate now and in the previous
     completed run, and the signed change.  A check that did not run in either
@@ -124,4 +157,5 @@ __all__ = [
     "run_summary",
     "top_missingness",
     "type_risk_ranking",
+    "value_drift",
 ]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakeaudit.operators.medians import grouped_medians
+from lakeaudit.operators.ranks import grouped_medians
 from lakeaudit.plans import marts, places
 
 GEO = "geolocation_zip_code_prefix string, geolocation_lat string, geolocation_lng string, geolocation_city string, geolocation_state string"
