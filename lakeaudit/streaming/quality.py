@@ -1,173 +1,72 @@
 """Always-current column profile and quality counters over a stream of files.
 
-Both keep mergeable partial aggregates per micro-batch (see
-:mod:`lakeaudit.streaming.partials`); merging them gives exactly the batch
-result over every row seen so far.  Distinct counts merge through sketch unions,
-so the streamed estimate equals the batch estimate's accuracy.
+The batch profiles and checks run on the stream as they are: Spark keeps their aggregates in
+the query's checkpoint, so every row counts once, across restarts too.  After each
+micro-batch the whole current result, a few rows, is written; readers take the newest.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from lakeaudit.functions.expressions import is_empty_sql, named_struct, quote, rows_of, text
-from lakeaudit.operators.checks import KeyPopulated, KeyUnique, NonNegative
+from lakeaudit.operators import checks, profiling
 from lakeaudit.operators.common import col
-from lakeaudit.operators.profiling import SKETCH_LG_K
-from lakeaudit.streaming.partials import read_partials
-
-PROFILE_PARTIAL = (
-    "column_name string, ordinal int, row_count bigint, null_count bigint, empty_count bigint, "
-    "sketch binary, minimum_value string, maximum_value string, minimum_length bigint, "
-    "maximum_length bigint"
-)
-
-
-def profile_partial(columns: list[str], lg_k: int = SKETCH_LG_K):
-    """The per-batch partial of the column profile: one row per column."""
-
-    def partial(batch: DataFrame) -> DataFrame:
-        aggregates = ["count(1) AS rows"]
-        structs = []
-        for i, name in enumerate(columns):
-            c = quote(name)
-            aggregates += [
-                f"count_if({c} IS NULL) AS n{i}",
-                f"count_if({is_empty_sql(c)}) AS e{i}",
-                f"hll_sketch_agg(concat('#', {c}), {lg_k}) AS s{i}",
-                f"min({c}) AS lo{i}",
-                f"max({c}) AS hi{i}",
-                f"min(length({c})) AS ml{i}",
-                f"max(length({c})) AS xl{i}",
-            ]
-            structs.append(
-                named_struct(
-                    [
-                        ("column_name", text(name)),
-                        ("ordinal", str(i)),
-                        ("row_count", "CAST(rows AS bigint)"),
-                        ("null_count", f"CAST(n{i} AS bigint)"),
-                        ("empty_count", f"CAST(e{i} AS bigint)"),
-                        ("sketch", f"s{i}"),
-                        ("minimum_value", f"lo{i}"),
-                        ("maximum_value", f"hi{i}"),
-                        ("minimum_length", f"CAST(ml{i} AS bigint)"),
-                        ("maximum_length", f"CAST(xl{i} AS bigint)"),
-                    ]
-                )
-            )
-        return batch.selectExpr(*aggregates).selectExpr(rows_of(structs))
-
-    return partial
-
-
-def merge_profiles(parts: DataFrame) -> DataFrame:
-    """Several partials of the column profile as one."""
-    return parts.groupBy("column_name", "ordinal").agg(
-        *[F.sum(c).alias(c) for c in ("row_count", "null_count", "empty_count")],
-        F.hll_union_agg("sketch", True).alias("sketch"),
-        F.min("minimum_value").alias("minimum_value"),
-        F.max("maximum_value").alias("maximum_value"),
-        F.min("minimum_length").alias("minimum_length"),
-        F.max("maximum_length").alias("maximum_length"),
-    )
-
-
-def current_profile(spark: SparkSession, state: str, table: str, columns: list[str]) -> DataFrame:
-    """The column profile of every row streamed so far, one row per column."""
-    parts = read_partials(spark, state, PROFILE_PARTIAL)
-    merged = merge_profiles(parts).withColumn("approximate_distinct_count", F.hll_sketch_estimate("sketch"))
-    return merged.select(
-        F.lit(table).alias("table_name"),
-        "column_name",
-        F.lit("string").alias("data_type"),
-        *[
-            F.col(c).cast("bigint").alias(c)
-            for c in ("row_count", "null_count", "empty_count", "approximate_distinct_count")
-        ],
-        "minimum_value",
-        "maximum_value",
-        F.col("minimum_length").cast("bigint"),
-        F.col("maximum_length").cast("bigint"),
-    )
-
-
-QUALITY_PARTIAL = "part string, k0 string, k1 string, n bigint, affected bigint"
-
-
-def quality_partial(populated: KeyPopulated, unique: KeyUnique, non_negative: NonNegative):
-    """Per-batch partials: row-level counts, and rows per key for uniqueness.
-
-    Keys repeated across batches are merged by key when read, so a repeat that
-    spans two files still counts.
+from lakeaudit.sources.files import delete_own, exists, list_folders
+
+COUNTS = "check_name string, affected_rows bigint, total_rows bigint"
+
+
+def keep_current(result: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Write the current result of an aggregated stream after every micro-batch."""
+    root, written = output.rstrip("/"), []
+
+    def write_batch(now: DataFrame, batch_id: int) -> None:
+        now.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        written.append(batch_id)
+        if len(written) > 2:  # readers may still be at the one before
+            delete_own(now.sparkSession, f"{root}/batch_id={written.pop(0)}")
+
+    writer = result.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_current(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    """The newest complete result; no rows before the first."""
+    root = output.rstrip("/")
+    batches = sorted((int(f.removeprefix("batch_id=")) for f in list_folders(spark, root)), reverse=True)
+    newest = next((b for b in batches if exists(spark, f"{root}/batch_id={b}/_SUCCESS")), None)
+    return spark.createDataFrame([], schema) if newest is None else spark.read.schema(schema).parquet(f"{root}/batch_id={newest}")
+
+
+def run_column_profile(stream: DataFrame, table: str, output: str, checkpoint: str) -> StreamingQuery:
+    """Keep the column profile of a streamed table current."""
+    return keep_current(profiling.column_profile({table: stream}), output, checkpoint)
+
+
+def current_profile(spark: SparkSession, output: str) -> DataFrame:
+    return read_current(spark, output, profiling.COLUMN_PROFILE_SCHEMA)
+
+
+def run_quality_counters(
+    stream: DataFrame, row_rules: list[checks.Rule], unique: checks.KeyUnique, output: str, checkpoint: str
+) -> list[StreamingQuery]:
+    """Keep the counts of row-level rules and of one uniqueness rule of a table current.
+
+    A second query counts the rows and the keys not seen before, which is all that
+    uniqueness needs.  Both queries keep their own progress.
     """
-    _, pop_affected, _ = populated.row_level()
-    _, neg_affected, _ = non_negative.row_level()
-
-    def partial(batch: DataFrame) -> DataFrame:
-        keys = [col(c).alias(f"k{i}") for i, c in enumerate(unique.columns)]
-        while len(keys) < 2:
-            keys.append(F.lit(None).cast("string").alias(f"k{len(keys)}"))
-        per_key = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit("key").alias("part"), "k0", "k1", "n", F.lit(0).cast("bigint").alias("affected")
-        )
-        rows = batch.selectExpr("count(1) AS n", f"{pop_affected} AS p", f"{neg_affected} AS g").select(
-            F.inline(
-                F.array(
-                    F.struct(F.lit("populated").alias("part"), F.col("n"), F.col("p").alias("affected")),
-                    F.struct(F.lit("non_negative").alias("part"), F.col("n"), F.col("g").alias("affected")),
-                )
-            )
-        ).select(
-            "part",
-            F.lit(None).cast("string").alias("k0"),
-            F.lit(None).cast("string").alias("k1"),
-            F.col("n").cast("bigint"),
-            F.col("affected").cast("bigint"),
-        )
-        return per_key.unionByName(rows)
-
-    return partial
-
-
-def merge_quality(parts: DataFrame) -> DataFrame:
-    """Several partials of the quality counters as one."""
-    return parts.groupBy("part", "k0", "k1").agg(F.sum("n").alias("n"), F.sum("affected").alias("affected"))
-
-
-def current_quality(
-    spark: SparkSession,
-    state: str,
-    populated: KeyPopulated,
-    unique: KeyUnique,
-    non_negative: NonNegative,
-) -> DataFrame:
-    """check_name, affected_rows, total_rows over every row streamed so far."""
-    parts = read_partials(spark, state, QUALITY_PARTIAL)
-    keys = (
-        parts.where(F.col("part") == "key")
-        .groupBy("k0", "k1")
-        .agg(F.sum("n").alias("n"))
-        .agg(F.sum(F.col("n") - 1).alias("a"), F.sum("n").alias("t"))
-        .select(F.lit(unique.name).alias("check_name"), "a", "t")
-    )
-    rows = (
-        parts.where(F.col("part") != "key")
-        .groupBy("part")
-        .agg(F.sum("affected").alias("a"), F.sum("n").alias("t"))
-        .select(
-            F.when(F.col("part") == "populated", populated.name)
-            .otherwise(non_negative.name)
-            .alias("check_name"),
-            "a",
-            "t",
-        )
-    )
-    return keys.unionByName(rows).select(
-        "check_name",
-        F.coalesce(F.col("a"), F.lit(0)).cast("bigint").alias("affected_rows"),
-        F.coalesce(F.col("t"), F.lit(0)).cast("bigint").alias("total_rows"),
-    )
+    rows = checks.rule_counts({unique.table: stream}, row_rules)
+    keys = stream.select(*[col(c).alias(f"k{i}") for i, c in enumerate(unique.columns)]).dropDuplicates()
+    keys = keys.agg(F.count(F.lit(1)).alias("total_rows")).select(F.lit(unique.name).alias("check_name"), F.lit(0).cast("bigint").alias("affected_rows"), "total_rows")
+    return [keep_current(df, f"{output}/{part}", f"{checkpoint}/{part}") for part, df in (("rows", rows), ("keys", keys))]
 
 
+def current_quality(spark: SparkSession, output: str) -> DataFrame:
+    """check_name, affected_rows, total_rows over every row streamed so far."""
+    rows, keys = (read_current(spark, f"{output}/{part}", COUNTS) for part in ("rows", "keys"))
+    seen = rows.agg(F.coalesce(F.max("total_rows"), F.lit(0))).scalar()
+    surplus = F.greatest(seen - F.col("total_rows"), F.lit(0))
+    return rows.union(keys.select("check_name", surplus.alias("affected_rows"), seen.alias("total_rows")))
