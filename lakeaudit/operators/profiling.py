@@ -116,7 +116,7 @@ def _batches(items: list, size: int) -> Iterable[list]:
         yield items[i : i + size]
 
 
-def _wide_column_profile(table: str, df: DataFrame, columns: list[str], lg_k: int | None) -> DataFrame:
+def _wide_column_profile(table: str, df: DataFrame, columns: list[str], lg_k: int) -> DataFrame:
     """One global aggregate over ``columns``, reshaped to one row per column.
 
     The expressions go to Spark as text in one call per step; the aggregate
@@ -129,7 +129,7 @@ def _wide_column_profile(table: str, df: DataFrame, columns: list[str], lg_k: in
         aggregates += [
             f"count_if({c} IS NULL) AS n{i}",
             f"count_if({is_empty_sql(c)}) AS e{i}",
-            f"{distinct_estimate_sql(c, lg_k) if lg_k else 'max(CAST(NULL AS bigint))'} AS d{i}",
+            f"{distinct_estimate_sql(c, lg_k)} AS d{i}",
             f"min({c}) AS lo{i}",
             f"max({c}) AS hi{i}",
             f"min(length({c})) AS ml{i}",
@@ -155,11 +155,10 @@ def _wide_column_profile(table: str, df: DataFrame, columns: list[str], lg_k: in
     return df.selectExpr(*aggregates).selectExpr(rows_of(structs))
 
 
-def column_profile(tables: Tables, lg_k: int | None = SKETCH_LG_K) -> DataFrame:
+def column_profile(tables: Tables, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per source column: rows, NULLs, blanks, estimated distinct count, text
     bounds and lengths.  Bounds compare untrimmed text by code point; lengths
-    count code points.  An empty table still yields one row per column.  Without
-    ``lg_k`` the distinct count is left NULL."""
+    count code points.  An empty table still yields one row per column."""
     frames = []
     for t, df in tables.items():
         cols = source_columns(df)
@@ -233,19 +232,29 @@ def value_counts(tables: Tables, columns: dict[str, list[str]] | None = None) ->
 def column_profile_exact(tables: Tables) -> DataFrame:
     """The column profile with an exact distinct count.
 
-    Only the distinct values are grouped, which needs no sorting; all else comes from one
-    ungrouped pass per table."""
+    Each table is read once: every figure comes from the counts per column and value."""
     ids = _column_ids(tables, None)
     counts = _id_counts(tables, ids)
     if counts is None:
         return _spark(tables).createDataFrame([], COLUMN_PROFILE_SCHEMA)
-    distinct = counts.groupBy("column_id").agg(F.count("value").alias("distinct_values"))
-    distinct = distinct.join(_names(_spark(tables), ids), "column_id").select("table_name", "column_name", "distinct_values")
-    # One row per column on both sides.
-    profile = column_profile(tables, lg_k=None)
-    exact = F.coalesce("distinct_values", F.lit(0)).cast("bigint")
-    joined = profile.join(F.broadcast(distinct), ["table_name", "column_name"], "left")
-    return joined.withColumn("approximate_distinct_count", exact).select(profile.columns)
+    stats = counts.groupBy("column_id").agg(
+        *[
+            F.expr(f"CAST(coalesce({figure}, 0) AS bigint)").alias(name)
+            for name, figure in (
+                ("row_count", "sum(n)"),
+                ("null_count", "sum(if(value IS NULL, n, 0))"),
+                ("empty_count", f"sum(if({is_empty_sql('value')}, n, 0))"),
+                ("approximate_distinct_count", "count(value)"),
+            )
+        ],
+        F.min("value").alias("minimum_value"),
+        F.max("value").alias("maximum_value"),
+        F.min(F.length("value")).cast("bigint").alias("minimum_length"),
+        F.max(F.length("value")).cast("bigint").alias("maximum_length"),
+    )
+    # Columns of empty tables have no counts.
+    profile = _names(_spark(tables), ids).join(stats, "column_id", "left").drop("column_id")
+    return profile.fillna(0, ["row_count", "null_count", "empty_count", "approximate_distinct_count"])
 
 
 def _top_values(counts: DataFrame, limit: int, max_distinct: int | None) -> DataFrame:
@@ -562,7 +571,7 @@ def _table_pass_batch(
         aggregates += [
             f"count_if({c} IS NULL) AS n{i}",
             f"count_if({is_empty_sql(c)}) AS e{i}",
-            f"{distinct_estimate_sql(c, lg_k) if lg_k else 'max(CAST(NULL AS bigint))'} AS d{i}",
+            f"{distinct_estimate_sql(c, lg_k)} AS d{i}",
             f"min({c}) AS lo{i}",
             f"max({c}) AS hi{i}",
             f"min(length({c})) AS ml{i}",

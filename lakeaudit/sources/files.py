@@ -44,8 +44,13 @@ def list_files(spark: SparkSession, root: str) -> list[tuple[str, int]]:
 
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly in a folder; none if it does not exist."""
+    return [name for name, is_folder in list_entries(spark, path) if is_folder] if exists(spark, path) else []
+
+
+def list_entries(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """(name, whether it is a folder) of everything directly in a folder."""
     fs, jpath = _fs(spark, path)
-    return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()] if fs.exists(jpath) else []
+    return [(s.getPath().getName(), s.isDirectory()) for s in fs.listStatus(jpath)]
 
 
 def delete_own(spark: SparkSession, path: str) -> None:
@@ -53,10 +58,3 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
-
-
-def relative_to(root_uri: str, path_uri: str) -> str:
-    prefix = root_uri.rstrip("/") + "/"
-    if not path_uri.startswith(prefix):
-        raise ValueError(f"{path_uri} is not below {root_uri}")
-    return path_uri[len(prefix):]
