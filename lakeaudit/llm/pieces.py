@@ -13,8 +13,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from functools import lru_cache
 from itertools import chain
-from operator import itemgetter
 
 from pyspark.sql import DataFrame
 
@@ -64,33 +64,38 @@ class PieceEncoder:
         cuttable = not any(LETTER_THEN_SIGN.search(p) or OTHER_THEN_SPACE.search(p) for p in self._ids)
         cuttable = cuttable and "\n" not in self._characters
         self._unit = UNIT if cuttable else WHOLE
-        self._stable: dict[tuple[int, int], bool] = {}
+        self._stable: dict[int, bool] = {}
+        self._decimals = [str(i) for i in range(sp.get_piece_size())]
         self._lengths = [len(self._text.get(i, "")) for i in range(sp.get_piece_size())]
         self._shorter = [self._ids_prefix(i) for i in range(sp.get_piece_size())]
+        self.forget_words()
+
+    def forget_words(self) -> None:
         self._units = Remembered(self._encode_unit)
 
     def encode(self, text: str) -> list[int]:
-        return self.encode_joined(text)[1]
+        units = self._unit.findall(self.library.normalize(text))
+        return list(chain.from_iterable(map(self._units.__getitem__, units)))
 
-    def encode_joined(self, text: str) -> tuple[str, list[int]]:
-        """The ids as comma-joined decimals and as a list."""
-        found = list(map(self._units.__getitem__, self._unit.findall(self.library.normalize(text))))
-        return ",".join(map(itemgetter(0), found)), list(chain.from_iterable(map(itemgetter(1), found)))
+    def joined(self, ids: list[int]) -> str:
+        """Ids as decimals with commas between them."""
+        return ",".join(map(self._decimals.__getitem__, ids))
 
     def decode(self, batch: list[list[int]]) -> list[str]:
         return self.library.decode(batch, num_threads=1) if batch else []
 
-    def _encode_unit(self, unit: str) -> tuple[str, tuple[int, ...]]:
+    def _encode_unit(self, unit: str) -> tuple[int, ...]:
+        if self._characters.issuperset(unit):
+            return tuple(self._encode_run(unit))
         ids: list[int] = []
         start = 0
-        if not self._characters.issuperset(unit):
-            for at, c in enumerate(unit):
-                if c not in self._characters:
-                    ids += self._encode_run(unit[start:at]) if at > start else []
-                    ids += self._encode_unknown(c)
-                    start = at + 1
+        for at, c in enumerate(unit):
+            if c not in self._characters:
+                ids += self._encode_run(unit[start:at]) if at > start else []
+                ids += self._encode_unknown(c)
+                start = at + 1
         ids += self._encode_run(unit[start:]) if start < len(unit) else []
-        return ",".join(map(str, ids)), tuple(ids)
+        return tuple(ids)
 
     def _encode_unknown(self, c: str) -> list[int]:
         if not self._bytes:
@@ -104,14 +109,21 @@ class PieceEncoder:
         for last, (piece, length) in self._automaton.iter(run):
             longest[last - length + 1] = piece  # later matches at a start are longer
         lengths, shorter, known = self._lengths, self._shorter, self._stable
-        failed = bytearray(end // 8 + 1)
         out: list[int] = []
         at, before, piece = 0, -1, longest[0]
+        # As long as the longest pieces go together, there is nothing to try.
+        while known.get(before << 24 | piece):
+            out.append(piece)
+            at += lengths[piece]
+            if at == end:
+                return out
+            before, piece = piece, longest[at]
+        failed = bytearray(end // 8 + 1)
         while True:
             while piece >= 0:
                 after = at + lengths[piece]
                 if not failed[after >> 3] >> (after & 7) & 1:
-                    stable = known.get((before, piece))
+                    stable = known.get(before << 24 | piece)
                     if stable or stable is None and self._is_stable(before, piece):
                         break
                 piece = shorter[piece]
@@ -137,7 +149,7 @@ class PieceEncoder:
         found = self._merge("".join(pair)) == pair
         if len(self._stable) >= 250_000:
             self._stable.clear()
-        self._stable[left, right] = found
+        self._stable[left << 24 | right] = found
         return found
 
     def _merge(self, text: str) -> list[str]:
@@ -154,6 +166,12 @@ class PieceEncoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
 
+@lru_cache(1)
+def shared_encoder(model: bytes) -> PieceEncoder:
+    """One encoder per process, so that later tasks know which pieces go together."""
+    return PieceEncoder(model)
+
+
 def read_model(path: str | None = None) -> bytes:
     """The model file's bytes; by default the 32k piece model in the tokenizer folder."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
@@ -175,15 +193,16 @@ def encode_documents(docs: DataFrame, model: bytes, with_ids: bool = False) -> D
     """
 
     def make():
-        encoder = PieceEncoder(model)
+        encoder = shared_encoder(model)
+        encoder.forget_words()
 
         def encode(texts: list[str]) -> dict:
-            found = [encoder.encode_joined(t) for t in texts]
+            found = [encoder.encode(t) for t in texts]
             return {
-                "n_tokens": [len(ids) for _, ids in found],
-                "ids_sha256": [_digest(joined) for joined, _ in found],
-                "decoded_sha256": [_digest(t) for t in encoder.decode([ids for _, ids in found])],
-                "ids": [ids for _, ids in found] if with_ids else None,
+                "n_tokens": [len(ids) for ids in found],
+                "ids_sha256": [_digest(encoder.joined(ids)) for ids in found],
+                "decoded_sha256": [_digest(t) for t in encoder.decode(found)],
+                "ids": found if with_ids else None,
             }
 
         return encode
