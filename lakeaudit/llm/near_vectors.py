@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, IntegerType, StructField, StructType
 
 from lakeaudit.llm.components import connected_components, hang
 from lakeaudit.llm.storage import store
 
 COSINE = 0.9
 MISSED = 1e-4
-PER_BUCKET = 64
+# Large buckets need few tables, and so few copies of each vector; comparing inside is cheap.
+PER_BUCKET = 2048
 BLOCK = 4096
 PER_TASK = 20_000
 
@@ -30,31 +33,42 @@ def hashing_plan(rows: int, cosine: float = COSINE, missed: float = MISSED) -> t
     return bits, math.ceil(math.log(missed) / math.log(1 - meet))
 
 
-def _signed(vectors: DataFrame, bits: int, tables: int, seed: int) -> DataFrame:
+class Hyperplanes(NamedTuple):
+    """Random hyperplanes that deal vectors into buckets, ``bits`` of them for each table."""
+
+    bits: int
+    tables: int
+    seed: int
+
+    def buckets(self, vectors: np.ndarray) -> np.ndarray:
+        """Each row's bucket in every table.  All is rounded to whole numbers first, so that
+        the order in which products are added up never changes a sign."""
+        planes = np.random.default_rng([self.seed, vectors.shape[1]]).normal(size=(vectors.shape[1], self.tables * self.bits))
+        whole = np.rint(vectors / np.abs(vectors).max(1)[:, None] * (1 << 30))
+        signs = (whole @ np.rint(planes * 256) > 0).reshape(len(vectors), self.tables, self.bits)
+        return (signs @ (1 << np.arange(self.bits))).astype(np.int32)
+
+
+def _signed(vectors: DataFrame, planes: Hyperplanes) -> DataFrame:
     """Add each vector's bucket in every table."""
 
     def run(batches):
-        planes: dict[int, np.ndarray] = {}
         for batch in batches:
             lists = batch.column(1)
             sizes = np.diff(lists.offsets.to_numpy())
             flat = lists.flatten().to_numpy().astype(np.float64)
             ends = np.cumsum(sizes)
-            buckets = np.zeros((len(sizes), tables), np.int32)
+            buckets = np.zeros((len(sizes), planes.tables), np.int32)
             for d in np.unique(sizes):
-                if d not in planes:
-                    planes[d] = np.random.default_rng([seed, int(d)]).normal(size=(d, tables * bits))
                 rows = np.flatnonzero(sizes == d)
-                own = flat[(ends[rows] - d)[:, None] + np.arange(d)]
-                signs = (own @ planes[d] > 0).reshape(len(rows), tables, bits)
-                buckets[rows] = signs @ (1 << np.arange(bits))
+                buckets[rows] = planes.buckets(flat[(ends[rows] - d)[:, None] + np.arange(d)])
             made = pa.array(list(buckets), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns, made], names=[*batch.schema.names, "buckets"])
 
-    return vectors.mapInArrow(run, "id bigint, vector array<double>, copies bigint, buckets array<int>")
+    return vectors.mapInArrow(run, StructType([*vectors.schema.fields, StructField("buckets", ArrayType(IntegerType()))]))
 
 
-def _links(table: pa.Table, cosine: float) -> pa.Table:
+def _links(table: pa.Table, cosine: float, planes: Hyperplanes) -> pa.Table:
     """Verified links inside the buckets of one unit of work.
 
     For each linked vector: the rows it links to that no earlier table already showed, and
@@ -64,14 +78,14 @@ def _links(table: pa.Table, cosine: float) -> pa.Table:
     table = table.take(order)
     size, at, bucket, pair, side, ids, copies = (table[c].to_numpy() for c in ("size", "at", "bucket", "pair", "side", "id", "copies"))
     new = np.flatnonzero((np.diff(size) != 0) | (np.diff(at) != 0) | (np.diff(bucket) != 0) | (np.diff(pair) != 0)) + 1
-    vectors = table["vector"].combine_chunks().flatten().to_numpy()
-    buckets = table["buckets"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    vectors = table["vector"].combine_chunks().flatten().to_numpy().astype(np.float64)
     begins = np.concatenate([[0], np.cumsum(size)])
     links, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for start, end in zip([0, *new], [*new, len(ids)]):
         if end - start < 2:
             continue
         own = vectors[begins[start] : begins[end]].reshape(end - start, -1)
+        buckets = planes.buckets(own)
         own = own / np.linalg.norm(own, axis=1)[:, None]
         # Side 0 and 1 are two blocks of a large bucket; side 2 is a bucket or block by itself.
         half = end - start if side[start] == 2 else int(np.searchsorted(side[start:end], 1))
@@ -83,7 +97,7 @@ def _links(table: pa.Table, cosine: float) -> pa.Table:
                 near = start + right + np.flatnonzero(close[k])
                 near = near[(near > x)]
                 if len(near):
-                    first = (buckets[near] == buckets[x]).argmax(1) == at[x]
+                    first = (buckets[near - start] == buckets[x - start]).argmax(1) == at[x]
                     links[x] += copies[near[first]].sum()
                     np.add.at(links, near[first], copies[x])
                     met = np.unique(group[near])
@@ -104,7 +118,8 @@ def near_vectors(embeddings: DataFrame, cosine: float = COSINE, seed: int = 3) -
     and counted as often as they occur.  A bucket above 4,096 vectors is compared in pairs
     of blocks, each in a task of its own.
     """
-    given = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    single = isinstance(embeddings.schema["embedding"].dataType.elementType, FloatType)
+    given = embeddings.select("vec_id", F.col("embedding").cast("array<float>" if single else "array<double>").alias("vector"))
     sound = F.expr(
         "vec_id is not null and size(vector) > 0"
         " and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))"
@@ -113,7 +128,8 @@ def near_vectors(embeddings: DataFrame, cosine: float = COSINE, seed: int = 3) -
     valid = given.where(sound)
     alike = valid.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     bits, tables = hashing_plan(embeddings.count(), cosine)
-    signed = store(_signed(alike.select("id", "vector", "copies"), bits, tables, seed))
+    planes = Hyperplanes(bits, tables, seed)
+    signed = store(_signed(alike.select("id", "vector", "copies"), planes))
 
     keys = [F.size("vector").alias("size"), F.posexplode("buckets").alias("at", "bucket")]
     crowded = signed.select(*keys).groupBy("size", "at", "bucket").count().where(F.col("count") > BLOCK)
@@ -126,9 +142,9 @@ def near_vectors(embeddings: DataFrame, cosine: float = COSINE, seed: int = 3) -
     placed = placed.withColumn("pair", pair.cast("int")).withColumn("side", side.cast("int"))
     units = max(1, signed.count() * tables // PER_TASK)
     unit = F.pmod(F.xxhash64("size", "at", "bucket", "pair"), F.lit(units)).alias("unit")
-    columns = ["size", "at", "bucket", "pair", "side", "id", "copies", "vector", "buckets"]
+    columns = ["size", "at", "bucket", "pair", "side", "id", "copies", "vector"]
     found = store(
-        placed.select(unit, *columns).groupBy("unit").applyInArrow(lambda t: _links(t, cosine), "id bigint, links bigint, low bigint")
+        placed.select(unit, *columns).groupBy("unit").applyInArrow(lambda t: _links(t, cosine, planes), "id bigint, links bigint, low bigint")
     )
     counted = found.groupBy("id").agg(F.sum("links").alias("links"))
     named = connected_components(hang(found.select("id", "low")))

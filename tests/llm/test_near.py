@@ -93,3 +93,17 @@ def test_register_likelihood_follows_the_overlap():
         assert abs(found - overlap) < 0.08
         # The sketch of a union is the larger of both registers.
         assert (near_documents.registers(np.union1d(a, b)) == np.maximum(ra, rb)).all()
+
+
+def test_nearly_all_links_at_the_threshold_are_found(spark):
+    """3,000 planted pairs whose cosine lies just above 0.9, among 9,000 vectors."""
+    rng = np.random.default_rng(11)
+    base = rng.normal(size=(3000, 32))
+    base /= np.linalg.norm(base, axis=1)[:, None]
+    aside = rng.normal(size=base.shape)
+    aside -= (aside * base).sum(1)[:, None] * base
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    vectors = np.concatenate([base, 0.9005 * base + np.sqrt(1 - 0.9005**2) * aside, rng.normal(size=(3000, 32))])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = near_vectors.near_vectors(df).where("vec_id >= 3000 and vec_id < 6000 and component_id = vec_id - 3000").count()
+    assert found >= 2997
