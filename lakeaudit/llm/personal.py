@@ -32,6 +32,8 @@ BLANK = re.compile(r"\s")
 NUMBER = re.compile(r"[0-9]+")
 LONGEST_SPAN = 6  # words
 LONGEST_WORD = 120  # characters
+# Longer words, as in data without blanks, are split at quotes, separators and brackets.
+PART = re.compile(r"[^\"'`,;:=&|{}\[\]<>]+")
 SAMPLE_ROWS = 6000  # texts to learn from, in equal parts for each kind and for none
 
 
@@ -75,7 +77,10 @@ Word = tuple[int, int]
 
 
 def runs(text: str) -> list[tuple[str, list[Word]]]:
-    """Runs of neighbouring words with digits or an at sign, each with the word before."""
+    """Runs of neighbouring words with digits or an at sign, each with the word before.
+
+    Of words above 120 characters the parts between signs count; parts that are as long
+    themselves, such as encoded data, are left to the patterns."""
     out: list[tuple[str, list[Word]]] = []
     end, signal = 0, SIGNAL.search(text)
     while signal:
@@ -89,6 +94,13 @@ def runs(text: str) -> list[tuple[str, list[Word]]]:
             else:
                 before = text[max(0, start - 24) : start].split()
                 out.append((before[-1].lower().strip(".,:;") if before else "", [(start, stop)]))
+        else:
+            before = ""
+            for part in PART.finditer(text, start, stop):
+                if part.end() - part.start() <= LONGEST_WORD:
+                    if SIGNAL.search(part[0]):
+                        out.append((before, [part.span()]))
+                    before = part[0].lower()
         end = stop
         signal = SIGNAL.search(text, end)
     return out

@@ -2,23 +2,25 @@
 
 The learned part infers a probabilistic automaton per kind of credential.  Labelled
 values form a prefix tree; states whose continuations are statistically alike are
-merged.  Every long token is then scored: it is reported where a credential automaton
-finds it far likelier than the automaton of ordinary tokens does.
+merged.  Every token that could be a credential is then scored: it is reported where a
+credential automaton finds it far likelier than the automata of ordinary tokens do, one for
+words and one for tokens with digits.
 """
 
 from __future__ import annotations
 
-import hashlib
 import heapq
 import math
 import re
 from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lakeaudit.llm.batches import map_texts
 from lakeaudit.llm.labelled import least_per_kind
+from lakeaudit.llm.remembered import Remembered
 from lakeaudit.llm.spans import Span, digest, joined, without_overlap
 
 KINDS = ("assign", "access", "hex")
@@ -29,8 +31,11 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+SHORTEST = 6
+# What an assigned value can be; a full stop at its end belongs to the sentence.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{%d,}[A-Za-z0-9+/_=-]" % (SHORTEST - 1))
 HAS_DIGIT = re.compile(r"[0-9]")
+ORDINARY = ("word", "number")
 # Signs of one class are alike to the automaton.
 CLASSES = str.maketrans(
     {c: "0" for c in "0123456789"}
@@ -51,7 +56,7 @@ def pattern_spans(text: str) -> list[Span]:
     out: list[Span] = []
     lowered = text.lower()
     if any(name in lowered for name in NAMES):
-        out += [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
+        out += [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= SHORTEST]
     if "AKIA" in text:
         out += [("access", m.start(), m.end()) for m in ACCESS.finditer(text)]
     out += [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
@@ -129,10 +134,10 @@ class Automaton:
                 else:
                     self._next[a][c] = child
 
-    def log_likelihood(self, token: str) -> float:
-        """Of a token's format and end; unseen steps are unlikely but possible."""
+    def log_likelihood(self, classes: str) -> float:
+        """Of a token's classes of signs and its end; unseen steps are unlikely but possible."""
         at, out = 0, 0.0
-        for c in token.translate(CLASSES):
+        for c in classes:
             if at < 0:
                 out += math.log(0.01 / CLASS_SIZES[c])
                 continue
@@ -143,30 +148,28 @@ class Automaton:
 
 
 def examples(text: str) -> list[tuple[str, int, str]]:
-    """Credentials that patterns label and other tokens (kind ""), as (kind, slot, value).
+    """Credentials that patterns label, and ordinary tokens, as (kind, slot, value).
 
     Of each kind a text gives the few values with the least slots, which are hashes.
     """
-    values: dict[str, set[str]] = {kind: set() for kind in (*KINDS, "")}
+    values: dict[str, set[str]] = {kind: set() for kind in (*KINDS, *ORDINARY)}
     found = pattern_spans(text)
     for kind, start, end in found:
-        value = ASSIGN.fullmatch(text, start, end)[1] if kind == "assign" else text[start:end]
-        if len(value) >= 16:
-            values[kind].add(value)
-    values[""].update(text[a:b] for _, a, b in without_overlap(candidates(text), found))
-    return [(k, *least) for k, v in values.items() for least in heapq.nsmallest(PER_TEXT, [(_slot(x), x) for x in v])]
-
-
-def _slot(value: str) -> int:
-    return int.from_bytes(hashlib.blake2b(value.encode("utf-8", "surrogatepass"), digest_size=8).digest()) >> 1
+        values[kind].add(ASSIGN.fullmatch(text, start, end)[1] if kind == "assign" else text[start:end])
+    tokens = set(CANDIDATE.findall(text)) - {text[a:b] for _, a, b in found} - values["assign"]
+    values["number"] = {t for t in tokens if HAS_DIGIT.search(t)}
+    values["word"] = tokens - values["number"]
+    least = [(k, *first) for k, v in values.items() for first in heapq.nsmallest(PER_TEXT, [(crc32(x.encode()), x) for x in v])]
+    # A token may hold a whole assignment.
+    return [e for e in least if e[0] in KINDS or not ASSIGN.search(e[2])]
 
 
 def fit(found: Iterable[tuple[str, int, str]], most: int = EXAMPLES) -> dict[str, Automaton]:
     """Automata by kind from the ``most`` examples of each with the least slots."""
-    values: dict[str, list[str]] = {kind: [] for kind in (*KINDS, "")}
-    for kind, _, value in sorted(found):
+    values: dict[str, list[str]] = {kind: [] for kind in (*KINDS, *ORDINARY)}
+    for kind, _, value in sorted(set(found)):
         values[kind].append(value)
-    return {k: Automaton(v[:most]) for k, v in values.items() if len(v) >= LEAST_EXAMPLES or not k}
+    return {k: Automaton(v[:most]) for k, v in values.items() if len(v) >= LEAST_EXAMPLES or k in ORDINARY}
 
 
 def learn(texts: list[str]) -> dict[str, Automaton]:
@@ -178,34 +181,44 @@ def learn_from(docs: DataFrame, most: int = EXAMPLES) -> dict[str, Automaton]:
     """Automata by kind from the examples in all texts; a task passes on ``most`` of each kind."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: dict[str, list[tuple[int, str]]] = {kind: [] for kind in (*KINDS, "")}
+        kept: dict[str, set[tuple[int, str]]] = {kind: set() for kind in (*KINDS, *ORDINARY)}
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 for kind, slot, value in examples(text):
-                    kept[kind].append((slot, value))
-            kept = {k: heapq.nsmallest(most, v) for k, v in kept.items()}
+                    kept[kind].add((slot, value))
+            kept = {k: set(heapq.nsmallest(most, v)) for k, v in kept.items()}
         columns = zip(*[(k, s, x) for k, v in kept.items() for s, x in v]) if any(kept.values()) else ([], [], [])
         types = (pa.string(), pa.int64(), pa.string())
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["kind", "slot", "value"])
 
     found = docs.select("text").where("text is not null").mapInArrow(gather, "kind string, slot bigint, value string")
-    return fit([tuple(r) for r in least_per_kind(found, most)], most)
+    return fit([tuple(r) for r in least_per_kind(found.distinct(), most)], most)
+
 
+class Judge:
+    """Tells which kind of credential a token looks like, if any; tokens and their classes of
+    signs are remembered."""
 
-def candidates(text: str) -> list[Span]:
-    return [("", m.start(), m.end()) for m in CANDIDATE.finditer(text) if HAS_DIGIT.search(m[0])]
+    def __init__(self, automata: dict[str, Automaton]):
+        self._credentials = [(k, automata[k]) for k in KINDS if k in automata]
+        self._ordinary = [automata[k] for k in ORDINARY]
+        by_classes = Remembered(self._judge)
+        self.kind = Remembered(lambda token: by_classes[token.translate(CLASSES)])
 
+    def _judge(self, classes: str) -> str:
+        if not self._credentials:
+            return ""
+        ordinary = max(a.log_likelihood(classes) for a in self._ordinary)
+        best, kind = max(((a.log_likelihood(classes), k) for k, a in self._credentials), key=lambda s: s[0])
+        return kind if best - ordinary > EVIDENCE else ""
 
-def find(text: str, automata: dict[str, Automaton]) -> tuple[list[Span], list[Span]]:
+
+def find(text: str, judge: Judge) -> tuple[list[Span], list[Span]]:
     """The pattern spans, and all spans including those that only their format shows."""
     base, added = pattern_spans(text), []
-    for _, start, end in without_overlap(candidates(text), base):
-        token = text[start:end]
-        scores = {k: a.log_likelihood(token) for k, a in automata.items()}
-        ordinary = scores.pop("")
-        if scores and (best := max(scores.values())) - ordinary > EVIDENCE:
-            added.append((next(k for k in KINDS if scores.get(k) == best), start, end))
-    return base, sorted(base + added, key=lambda s: (s[1], KINDS.index(s[0])))
+    if any(map(judge.kind.__getitem__, set(CANDIDATE.findall(text)))):
+        added = [(kind, *m.span()) for m in CANDIDATE.finditer(text) if (kind := judge.kind[m[0]])]
+    return base, sorted(base + without_overlap(added, base), key=lambda s: (s[1], KINDS.index(s[0])))
 
 
 def scan_documents(docs: DataFrame, most: int = EXAMPLES) -> DataFrame:
@@ -216,13 +229,18 @@ def scan_documents(docs: DataFrame, most: int = EXAMPLES) -> DataFrame:
     ``kind:start:end``, comma-joined.  Null texts count as empty.  The automata learn
     from up to ``most`` credentials of each kind, chosen by their hashes from all texts,
     at most four from one text; with fewer than 20 examples of a kind only its pattern
-    reports it.
+    reports it.  Equal credentials are one example.  Tokens from 6 characters on are scored,
+    with digits or without.
     """
     automata = learn_from(docs, most)
 
-    def scan(texts: list[str]) -> dict:
-        found = [find(t, automata) for t in texts]
+    def make():
+        judge = Judge(automata)
+        return lambda texts: scan(texts, judge)
+
+    def scan(texts: list[str], judge: Judge) -> dict:
+        found = [find(t, judge) for t in texts]
         counts = {f"n_{k}": [sum(s[0] == k for s in base) for base, _ in found] for k in KINDS}
         return counts | {"base_sha256": [digest(b) for b, _ in found], "spans": [joined(a) for _, a in found]}
 
-    return map_texts(docs, lambda: scan, "n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string")
+    return map_texts(docs, make, "n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string")

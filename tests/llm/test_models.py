@@ -84,11 +84,41 @@ def test_learnt_formats_find_bare_credentials():
         return "zq-" + "".join(rng.choice("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ") for _ in range(20))
 
     texts = [f"token = {key()} and {' '.join(prose(rng, 20))} order-number-{rng.randint(10**6, 10**7)}" for _ in range(300)]
-    automata = secrets.learn(texts)
+    judge = secrets.Judge(secrets.learn(texts))
     bare = key()
-    base, spans = secrets.find(f"we left {bare} in order-number-1234567 here", automata)
+    base, spans = secrets.find(f"we left {bare} in order-number-1234567 here", judge)
     assert base == [] and spans == [("assign", 8, 8 + len(bare))]
-    assert secrets.find("nothing", secrets.learn([])) == ([], [])
+    assert secrets.find("nothing", secrets.Judge(secrets.learn([]))) == ([], [])
+
+
+def test_short_credentials_and_those_without_digits_are_scored():
+    """Made-up passwords of nine mixed-case letters, and keys of letters only, among words."""
+    rng = random.Random(14)
+
+    def short() -> str:
+        return "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ") + rng.choice("0123456789+/_=") for _ in range(5))
+
+    def letters() -> str:
+        return "".join(rng.choice("QWERTYUIOPASDFGHJKLZXCVBNM") for _ in range(14))
+
+    for make in (short, letters):
+        texts = [f"password: {make()} and {' '.join(prose(rng, 30))} lot 2019-05-{10 + i % 20}" for i in range(300)]
+        judge = secrets.Judge(secrets.learn(texts))
+        bare = make()
+        assert secrets.find(f"the river {bare}. Then the marketplace, 2019-05-12, 1234567", judge) == ([], [("assign", 10, 10 + len(bare))])
+
+
+def test_a_frequent_value_leaves_room_for_others(spark):
+    """One made-up key stands in 3,000 texts, keys of another format in 60 more."""
+    rng = random.Random(15)
+
+    def key() -> str:
+        return "zq-" + "".join(rng.choice("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ") for _ in range(20))
+
+    texts = ["token=12345678901234567890"] * 3000 + [f"token = {key()} order-number-{rng.randint(10**6, 10**7)}" for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    bare = key()
+    assert secrets.find(f"we left {bare} here", secrets.Judge(secrets.learn_from(docs)))[1] == [("assign", 8, 8 + len(bare))]
 
 
 def test_one_long_text_does_not_decide_what_is_learnt():
@@ -97,7 +127,7 @@ def test_one_long_text_does_not_decide_what_is_learnt():
     many = " ".join(f"token={rng.randint(10**19, 10**20 - 1)}" for _ in range(500))
     keys = ["zq-" + "".join(rng.choice("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ") for _ in range(20)) for _ in range(61)]
     automata = secrets.learn([many, *[f"token = {k} order-number-{rng.randint(10**6, 10**7)}" for k in keys[1:]]])
-    assert secrets.find(keys[0], automata)[1] == [("assign", 0, len(keys[0]))]
+    assert secrets.find(keys[0], secrets.Judge(automata))[1] == [("assign", 0, len(keys[0]))]
     assert sum(kind == "assign" for kind, _, _ in secrets.examples(many)) == secrets.PER_TEXT
 
 
@@ -113,7 +143,7 @@ def test_rare_formats_are_learnt_from_all_texts(spark):
     texts = [many, *[f"plain text {i}" for i in range(20000)], *rare]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     bare = key()
-    assert secrets.find(f"we left {bare} here", secrets.learn_from(docs))[1] == [("assign", 8, 8 + len(bare))]
+    assert secrets.find(f"we left {bare} here", secrets.Judge(secrets.learn_from(docs)))[1] == [("assign", 8, 8 + len(bare))]
     chosen = labelled.sample_by_kind(docs, lambda t: [s[0] for s in personal.pattern_spans(t)] or [""], 100)
     assert set(rare) <= set(chosen) and len(chosen) <= 200
 
@@ -151,6 +181,9 @@ def test_span_field_learns_and_masks():
     assert personal.mask(text, field) == "call <phone> or mail <email> about lot 812 of 2019-05-11"
     words = personal.runs(text)
     assert [s[0] for before, run in words for s in field.best(text, before, run)] == ["phone", "email"]
+    # Data without blanks is split at its signs.
+    record = "{" + ",".join(f'"k{i}":"v"' for i in range(30)) + f',"call":"{number().replace(" ", "")}","at":"2019-05-11","id":"x"' + "}"
+    assert len(record) > 120 and any(record[a:b].startswith("+1(") for _, run in personal.runs(record) for a, b in run)
     assert personal.mask("9" * 100_000 + " @" * 1000, field).startswith("9")
 
 
