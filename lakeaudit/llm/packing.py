@@ -151,7 +151,7 @@ def pack_pieces(
         into += rows["_shard"][0].as_py() << 32
         return rows.drop_columns("_shard").append_column("sequence_id", pa.array(into)).append_column("offset", pa.array(offset))
 
-    fields = StructType(pieces.schema.fields).add("sequence_id", "long").add("offset", "long")
+    fields = StructType([*pieces.schema.fields]).add("sequence_id", "long").add("offset", "long")
     return dealt.groupBy("_shard").applyInArrow(pack, fields)
 
 

@@ -79,14 +79,29 @@ def test_fingerprint_likeness_is_the_share_of_equal_paragraphs(spark):
     ]
     df = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, s string, t string")
     df = df.withColumns({"a": fingerprints.digests(F.col("s")), "b": fingerprints.digests(F.col("t"))})
-    near = fingerprints.likeness("a", "b", fingerprints.difference("a", "b")).alias("near")
-    rows = df.select("i", near, fingerprints.fingerprint("a").alias("fa"), fingerprints.fingerprint("b").alias("fb")).collect()
+    df = df.withColumns({"fa": fingerprints.fingerprint("a"), "fb": fingerprints.fingerprint("b")})
+    near = fingerprints.likeness("a", "b").alias("near")
+    found, stored = fingerprints.difference("a", "b").alias("found"), fingerprints.stored_difference("fa", "fb").alias("stored")
+    rows = df.select("i", near, "a", "b", "fa", "fb", found, stored).collect()
     for r in rows:
+        changed = {(1, k) for k in set(r.a) - set(r.b)} | {(-1, k) for k in set(r.b) - set(r.a)}
+        assert {tuple(d) for d in r.found} == changed and len(r.found) == len(changed)
+        # Two stored fingerprints tell what changed as long as it is little.
+        assert r.stored is None and len(changed) > 5 or {tuple(d) for d in r.stored} == changed
         x, y = (set(re.findall(fingerprints.PARAGRAPH, t or "")) for t in pairs[r.i])
         assert r.near == pytest.approx(len(x & y) / len(x | y) if x | y else 1.0)
         assert (r.fa == r.fb) == (x == y)
 
 
+def test_versions_are_compared_whatever_the_columns_are_called(spark):
+    lines = "".join(f"Line {i} of a text that has a paragraph in every line of it, one after another.\n" for i in range(300))
+    df = spark.createDataFrame([(lines, lines + "more", 1), (None, "", 2)], "x string, s string, t int")
+    got = fingerprints.compare_versions(df, "x", "s").orderBy("t").collect()
+    assert [r.near for r in got] == [pytest.approx(300 / 301), 1.0] and got[1].fingerprint == got[1].new_fingerprint
+    assert df.select(fingerprints.digests(F.col("x")).alias("x"), fingerprints.digests(F.col("s")).alias("s")).select(
+        F.size(fingerprints.difference("x", "s"))).first()[0] == 1
+
+
 def test_targets_stop_at_three_times_a_source():
     assert mixing.source_targets({"a": 100, "b": 100, None: 100}) == {"a": 50.0, "b": 100.0, None: 150.0}
     small = mixing.source_targets({"a": 1000, "b": 10, "c": 10})
