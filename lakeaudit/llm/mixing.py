@@ -112,11 +112,12 @@ def _bin(seed: int, k: int) -> Column:
 
 
 def _chosen(seed: int, passes: int) -> Column:
-    """Whether a row takes one more use than its whole set: by the passes so far."""
+    """Whether a row takes one more use than its whole set: by the passes so far.  Rows
+    without words never do, as they fill no room."""
     out = F.lit(False)
     for k in range(passes):
         out = out | ((F.col("size") <= F.element_at("rooms", k + 1)) & (_bin(seed, k) < F.element_at("cuts", k + 1)))
-    return out
+    return out & (F.col("size") > 0)
 
 
 def plan_mix(sized: DataFrame, weights: Sequence[float] = WEIGHTS, repeats: int = REPEATS, seed: int = 1) -> DataFrame:

@@ -229,3 +229,15 @@ def near_documents(docs: DataFrame) -> DataFrame:
     return sketched.select("doc_id", "n_shingles").join(ids, "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")
     )
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The first row of every group of near-duplicates, with all its columns.
+
+    Rows are compared, not ids: of repeated rows one stays, and so does one of equal texts
+    without ``doc_id``.  Rows without words are in no group and all stay.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    numbered = store(docs.select(F.monotonically_increasing_id().alias("doc_id"), row))
+    surplus = near_documents(numbered.select("doc_id", "row.text")).where("not kept").select("doc_id")
+    return numbered.join(surplus, "doc_id", "left_anti").select("row.*")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +19,27 @@ def shared_folder(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+_scopes: list[list[Stored]] = []
+
+
+@contextmanager
+def passing_tables() -> Iterator[None]:
+    """Delete the tables that are stored inside, but for lasting ones, once the block ends."""
+    _scopes.append([])
+    try:
+        yield
+    finally:
+        for table in _scopes.pop():
+            table.delete()
+
+
 class Stored:
     """A written table: later reads neither recompute it nor depend on one executor."""
 
-    def __init__(self, df: DataFrame):
+    def __init__(self, df: DataFrame, lasting: bool = False):
         self._spark = df.sparkSession
+        if _scopes and not lasting:
+            _scopes[-1].append(self)
         self.path = f"{shared_folder(self._spark)}/corpus-{uuid.uuid4().hex}"
         df.write.parquet(self.path)
         self.df = self._spark.read.schema(df.schema).parquet(self.path)
