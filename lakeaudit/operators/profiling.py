@@ -249,8 +249,10 @@ def column_profile_exact(tables: Tables) -> DataFrame:
         ],
         F.min("value").alias("minimum_value"),
         F.max("value").alias("maximum_value"),
-        F.min(F.length("value")).cast("bigint").alias("minimum_length"),
-        F.max(F.length("value")).cast("bigint").alias("maximum_length"),
+        # With a set among the figures Spark groups by hash; without one, the least and
+        # greatest text would make it sort all values.
+        F.array_min(F.collect_set(F.length("value"))).cast("bigint").alias("minimum_length"),
+        F.array_max(F.collect_set(F.length("value"))).cast("bigint").alias("maximum_length"),
     )
     # Columns of empty tables have no counts.
     profile = _names(_spark(tables), ids).join(stats, "column_id", "left").drop("column_id")
